@@ -62,24 +62,32 @@ def epoch_key(c: Column) -> Column:
     return date_to_epoch(c)
 
 
-def easter_sunday(year: Column) -> Column:
-    """Gregorian Easter Sunday of a year, by the anonymous Gregorian computus."""
-    y = year.cast("int")
-    a = y % 19
-    b = F.floor(y / 100).cast("int")
-    c = y % 100
-    d = F.floor(b / 4).cast("int")
-    e = b % 4
-    f = F.floor((b + 8) / 25).cast("int")
-    g = F.floor((b - f + 1) / 3).cast("int")
-    h = (19 * a + b - d - g + 15) % 30
-    i = F.floor(c / 4).cast("int")
-    k = c % 4
-    el = (32 + 2 * e + 2 * i - h - k) % 7
-    m = F.floor((a + 11 * h + 22 * el) / 451).cast("int")
-    month = F.floor((h + el - 7 * m + 114) / 31).cast("int")
-    day = ((h + el - 7 * m + 114) % 31) + 1
-    return F.make_date(y, month, day)
+def with_easter_sunday(df: DataFrame, year: str, out: str) -> DataFrame:
+    """Add Gregorian Easter Sunday of the ``year`` column, by the anonymous Gregorian computus.
+
+    Each intermediate term is its own projection so the optimizer reuses it
+    instead of re-inlining the whole formula into every later term.
+    """
+    y = F.col(year).cast("int")
+    steps = [
+        ("_ea", y % 19),
+        ("_eb", F.floor(y / 100).cast("int")),
+        ("_ec", y % 100),
+        ("_ed", F.floor(F.col("_eb") / 4).cast("int")),
+        ("_ee", F.col("_eb") % 4),
+        ("_ef", F.floor((F.col("_eb") + 8) / 25).cast("int")),
+        ("_eg", F.floor((F.col("_eb") - F.col("_ef") + 1) / 3).cast("int")),
+        ("_eh", (19 * F.col("_ea") + F.col("_eb") - F.col("_ed") - F.col("_eg") + 15) % 30),
+        ("_ei", F.floor(F.col("_ec") / 4).cast("int")),
+        ("_ek", F.col("_ec") % 4),
+        ("_el", (32 + 2 * F.col("_ee") + 2 * F.col("_ei") - F.col("_eh") - F.col("_ek")) % 7),
+        ("_em", F.floor((F.col("_ea") + 11 * F.col("_eh") + 22 * F.col("_el")) / 451).cast("int")),
+        ("_en", F.col("_eh") + F.col("_el") - 7 * F.col("_em") + 114),
+    ]
+    for name, expr in steps:
+        df = df.withColumn(name, expr)
+    df = df.withColumn(out, F.make_date(y, F.floor(F.col("_en") / 31).cast("int"), (F.col("_en") % 31) + 1))
+    return df.drop(*[name for name, _ in steps])
 
 
 def nth_weekday_of_month(year: Column, month: Column, weekday: Column, n: Column) -> Column:
