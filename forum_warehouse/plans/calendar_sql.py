@@ -106,31 +106,34 @@ DATES_DIM_SQL = (
 )
 
 HOLIDAY_LIST_SQL = (
-    f"WITH {CALENDAR_CTE} SELECT date_utc, germany_holidays AS holidays FROM calendar "
-    "WHERE germany_holidays IS NOT NULL ORDER BY date_utc"
+    f"WITH {CALENDAR_CTE} SELECT date_utc, united_state_holidays AS holidays FROM calendar "
+    "WHERE united_state_holidays IS NOT NULL ORDER BY date_utc"
 )
 
 HOLIDAY_ENGAGEMENT_SQL = f"""WITH {POST_FACT_CTE},
-{CALENDAR_CTE.replace('rule_years AS', 'rule_years AS', 1)},
+{CALENDAR_CTE},
 dims AS (
   SELECT CAST(to_timestamp(date_utc) AT TIME ZONE 'UTC' AS DATE) AS date, * EXCLUDE (date_utc) FROM calendar
 ),
+flags AS (
+  SELECT date, 'US' AS country, is_united_state_holiday AS is_holiday FROM dims
+  UNION ALL SELECT date, 'UK', is_united_kingdom_holiday FROM dims
+  UNION ALL SELECT date, 'CA', is_canada_holiday FROM dims
+  UNION ALL SELECT date, 'AU', is_australia_holiday FROM dims
+  UNION ALL SELECT date, 'DE', is_germany_holiday FROM dims
+),
 latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY dt DESC, score DESC NULLS LAST, event_id DESC) AS rn
     FROM post_fact WHERE post_id IS NOT NULL
   ) WHERE rn = 1
 ),
-joined AS (
-  SELECT l.created_at, l.score, d.* FROM latest l JOIN dims d ON l.created_at = d.date
+stats AS (
+  SELECT f.country, f.is_holiday, count(*) AS posts, count(DISTINCT l.created_at) AS days, avg(l.score) AS avg_score
+  FROM latest l JOIN flags f ON l.created_at = f.date GROUP BY f.country, f.is_holiday
 ),
-flags AS (
-  SELECT 'US' AS country, is_united_state_holiday AS is_holiday, created_at, score FROM joined
-  UNION ALL SELECT 'UK', is_united_kingdom_holiday, created_at, score FROM joined
-  UNION ALL SELECT 'CA', is_canada_holiday, created_at, score FROM joined
-  UNION ALL SELECT 'AU', is_australia_holiday, created_at, score FROM joined
-  UNION ALL SELECT 'DE', is_germany_holiday, created_at, score FROM joined
-)
-SELECT country, is_holiday, count(*) AS posts, count(DISTINCT created_at) AS days,
-  avg(score) AS avg_score, count(*) / count(DISTINCT created_at) AS posts_per_day
-FROM flags GROUP BY country, is_holiday"""
+domain AS (SELECT DISTINCT country, is_holiday FROM flags)
+SELECT d.country, d.is_holiday, CAST(coalesce(s.posts, 0) AS BIGINT) AS posts,
+  CAST(coalesce(s.days, 0) AS BIGINT) AS days, s.avg_score,
+  CAST(coalesce(s.posts, 0) AS DOUBLE) / NULLIF(coalesce(s.days, 0), 0) AS posts_per_day
+FROM domain d LEFT JOIN stats s USING (country, is_holiday)"""

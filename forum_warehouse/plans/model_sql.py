@@ -28,9 +28,9 @@ post_logs AS (
 )"""
 )
 
-PROCESSED_POSTS_SQL = f"WITH {PROCESSED_CTE} SELECT * FROM processed"
+PROCESS_CAPTURES_DAY_SQL = f"WITH {PROCESSED_CTE} SELECT * FROM processed"
 
-POST_LOGS_SQL = f"WITH {POST_LOGS_CTE} SELECT * FROM post_logs"
+LOAD_POST_LOGS_SQL = f"WITH {POST_LOGS_CTE} SELECT * FROM post_logs"
 
 CREATORS_SNAPSHOT_CTE = (
     POST_LOGS_CTE
