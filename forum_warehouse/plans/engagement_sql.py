@@ -101,13 +101,6 @@ SELECT post_id, capture_date, capture_hour, score, num_comments,
 FROM readings
 WINDOW w AS (PARTITION BY post_id ORDER BY capture_date, capture_hour)"""
 
-STREAM_SCORE_DROP_ALERTS_SQL = f"""WITH {HOUR_READINGS_CTE},
-prev AS (
-  SELECT *, lag(score) OVER (PARTITION BY post_id ORDER BY capture_date, capture_hour) AS prev_score FROM readings
-)
-SELECT post_id, capture_date, capture_hour, prev_score, score FROM prev
-WHERE prev_score >= 20 AND score * 2 <= prev_score"""
-
 POST_VELOCITY_SQL = """WITH obs AS (
   SELECT data.name AS name, data.score AS score, data.created_utc AS created_utc,
     epoch(CAST(capture_date AS DATE)) + capture_hour * 3600 AS t

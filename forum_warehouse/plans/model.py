@@ -120,7 +120,7 @@ def posts_dim(snapshot: DataFrame, ds: str | None = None, scope: str = "day") ->
 
 
 # Fact columns in the order that numbers a day's rows, after subreddit_id.
-_FACT_ORDER = [
+FACT_ORDER = [
     "subreddit_id",
     "creator_id",
     "post_id",
@@ -164,7 +164,7 @@ def post_fact(logs: DataFrame, ds: str | None = None) -> DataFrame:
     day nor a community holding a third of the rows is sorted in one task.
     """
     rows = fact_rows(logs, ds)
-    numbered = row_positions(rows, [F.col(c).asc_nulls_last() for c in _FACT_ORDER], group="dt", out="_n")
+    numbered = row_positions(rows, [F.col(c).asc_nulls_last() for c in FACT_ORDER], group="dt", out="_n")
     out = numbered.withColumn(
         "event_id",
         F.unix_date(F.to_date("dt")).cast("long") * F.lit(EVENT_ID_DAY_FACTOR) + F.col("_n"),
