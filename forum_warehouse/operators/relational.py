@@ -199,12 +199,14 @@ def competition_rank(df: DataFrame, value: str, out: str = "rank", descending: b
     """Rank = 1 + number of rows with a strictly better ``value`` (ties share a rank).
 
     The ranking runs over distinct values with their multiplicities, so one
-    value held by many rows costs one row, and the result joins back on value.
+    value held by many rows costs one row.  The rank table, one row per
+    distinct value, is broadcast back when its counted size allows, so a value
+    shared by a third of the rows never skews a shuffle join.
     """
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
     ranked = running_total_before(counts, [order], "_rows", out="_before")
-    ranks = ranked.select(value, (F.col("_before") + 1).cast("int").alias(out))
+    ranks = broadcast_if_small(ranked.select(value, (F.col("_before") + 1).cast("int").alias(out)).checkpoint(eager=True))
     return df.join(ranks, df[value].eqNullSafe(ranks[value]), "left").select(
         *[df[c] for c in df.columns], ranks[out]
     )
