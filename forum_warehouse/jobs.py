@@ -493,3 +493,17 @@ def approx_top_domains(spark: SparkSession, source_dir: str) -> DataFrame:
 def post_sample_by_community(spark: SparkSession, source_dir: str) -> DataFrame:
     """A seeded one-percent sample of posts per community."""
     return engagement.post_sample_by_community(_captures(spark, source_dir))
+
+
+def community_creator_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Communities grouped into components linked by shared creators."""
+    from forum_warehouse.plans.communities import community_creator_components as components
+
+    return components(_captures(spark, source_dir))
+
+
+def community_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Communities ranked by PageRank over the shared-creator graph."""
+    from forum_warehouse.plans.communities import community_rank as rank
+
+    return rank(_captures(spark, source_dir))

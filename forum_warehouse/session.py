@@ -51,3 +51,29 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run under the warehouse root."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{warehouse_root(spark)}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+class IterationStore:
+    """Iteration state of an algorithm written as Parquet tables in one fresh shared folder.
+
+    Reading a written table starts a new plan, so an iterative job neither
+    keeps nor re-optimizes the lineage of earlier iterations, and a lost
+    executor costs at most the current iteration.  ``close`` removes the
+    folder this store made, and nothing else.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = f"{shared_dir(spark)}/iterations/{name}-{uuid.uuid4().hex[:12]}"
+        self._n = 0
+
+    def pin(self, df):
+        self._n += 1
+        path = f"{self.root}/{self._n:05d}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
