@@ -206,7 +206,7 @@ def competition_rank(df: DataFrame, value: str, out: str = "rank", descending: b
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
     ranked = running_total_before(counts, [order], "_rows", out="_before")
-    ranks = broadcast_if_small(ranked.select(value, (F.col("_before") + 1).cast("int").alias(out)).checkpoint(eager=True))
-    return df.join(ranks, df[value].eqNullSafe(ranks[value]), "left").select(
-        *[df[c] for c in df.columns], ranks[out]
-    )
+    ranks = ranked.select(F.col(value).alias("_rank_value"), (F.col("_before") + 1).cast("int").alias("_rank"))
+    ranks = broadcast_if_small(ranks.checkpoint(eager=True))
+    joined = df.join(ranks, F.col(value).eqNullSafe(F.col("_rank_value")), "left")
+    return joined.select(*[F.col(c) for c in df.columns], F.col("_rank").alias(out))

@@ -60,7 +60,8 @@ def scalar_checks(spark: SparkSession, checks: DataFrame) -> DataFrame:
             continue
         try:
             result = spark.sql(check["query"]).limit(1)
-            first = result.select(F.col(result.columns[0]).cast("long")).first()
+            result = result.toDF(*[f"_c{i}" for i in range(len(result.columns))])
+            first = result.select(F.col("_c0").cast("long")).first()
             observed = None if first is None else first[0]
         except PySparkException:
             rows.append((check["check_id"], None, op, check["value"], "error"))

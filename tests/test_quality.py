@@ -95,3 +95,20 @@ def test_standard_checks_fail_on_bad_data(spark):
     assert report["subreddits_d_null_keys"].observed == 1 and report["subreddits_d_null_keys"].status == "fail"
     assert report["post_fact_null_keys"].observed == 1
     assert report["creators_d_null_keys"].status == "pass"
+
+
+def test_user_checks_agree_with_duckdb(spark, sf001):
+    from forum_warehouse import jobs
+
+    from .conftest import duck_rows
+
+    report = {r.check_id: (r.observed, r.status) for r in jobs.scalar_checks(spark, sf001).collect()}
+    for check in duck_rows(sf001, "SELECT check_id, query, operation, value FROM quality_checks"):
+        check_id, query, op, value = check
+        if op not in ("=", ">", "<"):
+            assert report[check_id] == (None, "rejected")
+            continue
+        rows = duck_rows(sf001, query)
+        observed = None if not rows or rows[0][0] is None else int(rows[0][0])
+        passed = observed is not None and {"=": observed == value, ">": observed > value, "<": observed < value}[op]
+        assert report[check_id] == (observed, "pass" if passed else "fail"), check_id
