@@ -507,3 +507,17 @@ def community_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     from forum_warehouse.plans.communities import community_rank as rank
 
     return rank(_captures(spark, source_dir))
+
+
+def popularity_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each post's predicted chance of a high final score from its first capture, with holdout marks."""
+    from forum_warehouse.plans.modeling import popularity_classifier as classify
+
+    return classify(_captures(spark, source_dir))
+
+
+def title_topic_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each post's title topic with the topic's leading terms."""
+    from forum_warehouse.plans.modeling import title_topic_clusters as cluster
+
+    return cluster(_captures(spark, source_dir))
