@@ -18,11 +18,14 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forum_warehouse.session import shared_dir
 
-# Largest small side, in rows, that may be broadcast to every task.
+# Largest small side that may be broadcast to every task: a row count, and an estimated size
+# from the row count times Spark's default width of each column type.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def stamp_date(df: DataFrame, col: str, ds: str) -> DataFrame:
@@ -106,19 +109,50 @@ def count_where(df: DataFrame, predicate: Column, alias: str = "rows") -> DataFr
     return df.agg(F.count_if(predicate).alias(alias))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it under ``max_rows``; else leave the join to shuffle.
+def _type_bytes(dt: T.DataType) -> int:
+    """Estimated bytes of one value, close to Spark's own default sizes."""
+    if isinstance(dt, T.StructType):
+        return sum(_type_bytes(f.dataType) for f in dt.fields)
+    if isinstance(dt, (T.ArrayType, T.MapType)):
+        return 100
+    if isinstance(dt, (T.StringType, T.BinaryType)):
+        return 20
+    if isinstance(dt, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(dt, (T.IntegerType, T.DateType, T.FloatType, T.ShortType)):
+        return 4
+    return 8
 
-    Use this on sides expected to be small (calendar, watch list, per-partition
-    statistics).  The count is one cheap scan of that small side.
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Estimated size of one row of ``df``."""
+    return sum(_type_bytes(f.dataType) for f in df.schema.fields) + 8
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """Broadcast ``df`` only after counting it within ``max_rows`` and ``max_bytes``; else
+    leave the join to shuffle.
+
+    Use this on sides expected to be small (calendar, watch list, community
+    dimension, per-partition statistics).  The count is one scan of that side.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    rows = df.count()
+    return F.broadcast(df) if rows <= max_rows and rows * estimated_row_bytes(df) <= max_bytes else df
 
 
 def _pinned_in_order(df: DataFrame, sort_cols: Sequence[Column]) -> DataFrame:
-    """Range-partition and sort rows, then checkpoint so partition contents stay fixed."""
+    """Range-partition and sort rows, then checkpoint so partition contents stay fixed.
+
+    A random last sort key spreads rows that are equal on the whole order over
+    several ranges, so many identical rows never fill one task; such rows are
+    interchangeable, so which of them comes first does not change any result.
+    """
     shared_dir(df.sparkSession)
-    ordered = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+    spread = df.withColumn("_tie", F.rand(17))
+    keys = list(sort_cols) + [F.col("_tie")]
+    ordered = spread.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_tie")
     return ordered.checkpoint(eager=True)
 
 

@@ -200,14 +200,21 @@ def score_drop_alerts(readings: DataFrame, min_previous: int = 20) -> DataFrame:
 
 
 def post_velocity(captures: DataFrame, window_hours: int = 24) -> DataFrame:
-    """Score gained per hour over the readings within ``window_hours`` after each post's creation."""
+    """Score gained per hour over the readings within ``window_hours`` after each post's creation.
+
+    Rows are first reduced to one per post and capture hour (partially, before
+    the shuffle), so the per-post creation-time window runs over at most one
+    row per captured hour, however many copies a post has.
+    """
     obs = _observations(captures, required=("name", "created_utc"))
-    created = F.min("created_utc").over(Window.partitionBy("name"))
     t = hour_start_epoch("capture_date", "capture_hour").cast("double")
-    rows = obs.select("name", "score", created.alias("created"), t.alias("t"))
+    per_hour = obs.groupBy("name", t.alias("t")).agg(
+        F.max("score").alias("score"), F.min("created_utc").alias("first_created")
+    )
+    created = F.min("first_created").over(Window.partitionBy("name"))
+    rows = per_hour.select("name", "t", "score", created.alias("created"))
     within = rows.where((F.col("t") >= F.col("created")) & (F.col("t") <= F.col("created") + window_hours * 3600.0))
-    per_hour = within.groupBy("name", "created", "t").agg(F.max("score").alias("score"))
-    ends = per_hour.groupBy("name", "created").agg(
+    ends = within.groupBy("name", "created").agg(
         F.min(F.struct("t", "score")).alias("first"), F.max(F.struct("t", "score")).alias("last")
     )
     first_h = (F.col("first.t") - F.col("created")) / 3600.0

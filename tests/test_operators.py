@@ -91,3 +91,16 @@ def test_competition_rank_matches_brute_force(spark):
         else:
             expected = 1 + sum(1 for _, w in rows if w is not None and w > v)
         assert got[rid] == expected
+
+
+def test_identical_rows_spread_over_ranges_and_number_uniquely(spark):
+    from forum_warehouse.operators.relational import _pinned_in_order
+
+    rows = [("d", "hot", 1)] * 1000 + [("d", f"s{i}", i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, s string, n int").repartition(6)
+    order = [F.col("s").asc(), F.col("n").asc()]
+    pinned = _pinned_in_order(df, [F.col("g").asc()] + order)
+    biggest = pinned.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert biggest < 1000
+    got = row_positions(df, order, group="g", out="pos")
+    assert sorted(r.pos for r in got.collect()) == list(range(3000))
