@@ -99,8 +99,12 @@ def test_identical_rows_spread_over_ranges_and_number_uniquely(spark):
     rows = [("d", "hot", 1)] * 1000 + [("d", f"s{i}", i) for i in range(2000)]
     df = spark.createDataFrame(rows, "g string, s string, n int").repartition(6)
     order = [F.col("s").asc(), F.col("n").asc()]
-    pinned = _pinned_in_order(df, [F.col("g").asc()] + order)
-    biggest = pinned.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pinned = _pinned_in_order(df, [F.col("g").asc()] + order)
+        biggest = pinned.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert biggest < 1000
     got = row_positions(df, order, group="g", out="pos")
     assert sorted(r.pos for r in got.collect()) == list(range(3000))
