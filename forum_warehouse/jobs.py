@@ -189,7 +189,7 @@ def subreddits_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def post_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Engagement facts of every capture day with stable surrogate keys."""
-    return model.post_fact(_logs(spark, source_dir))
+    return _Model(spark, source_dir).post_fact()
 
 
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,7 +293,7 @@ def holiday_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def holiday_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Post creation and score on each country's holidays against ordinary days."""
-    return engagement.holiday_engagement(model.post_fact(_logs(spark, source_dir)), _dates(spark, source_dir))
+    return engagement.holiday_engagement(_Model(spark, source_dir).post_fact(), _dates(spark, source_dir))
 
 
 # Quality and profiling -------------------------------------------------------
@@ -306,7 +306,11 @@ def scalar_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The eleven standard checks on the tables built for the latest capture day."""
+    """The eleven standard checks on the tables built for the latest capture day.
+
+    The fact checks count rows and NULL keys, which surrogate keys do not
+    change, so they run on the fact rows before numbering.
+    """
     m = _Model(spark, source_dir)
     tables = {
         "creators_snapshot": m.creators_snapshot(),
@@ -315,7 +319,7 @@ def warehouse_checks(spark: SparkSession, source_dir: str) -> DataFrame:
         "creators_d": m.creators_d(),
         "posts_d": m.posts_d(),
         "subreddits_d": m.subreddits_d(),
-        "post_fact": m.post_fact(),
+        "post_fact": model.fact_rows(m.logs),
     }
     return quality.warehouse_checks(tables, m.ds)
 
@@ -462,7 +466,7 @@ def creator_block_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_engagement_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily engagement totals from the fact table, each post once per day."""
-    return engagement.daily_engagement_rollup(model.post_fact(_logs(spark, source_dir)))
+    return engagement.daily_engagement_rollup(_Model(spark, source_dir).post_fact())
 
 
 def subscriber_history_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
