@@ -29,20 +29,6 @@ from forum_warehouse.schemas import COUNTRY_COLUMNS
 # order, so the chosen reading never depends on task order.
 _TIE_BREAK = ["subreddit_id", "author_fullname", "title", "domain", "is_video", "over_18", "gilded", "url"]
 
-# Fields of the observation a reading may carry.
-_READING_FIELDS = [
-    "subreddit_id",
-    "author_fullname",
-    "title",
-    "domain",
-    "is_video",
-    "over_18",
-    "gilded",
-    "url",
-    "media_type",
-]
-
-
 def _observations(captures: DataFrame, required: Sequence[str] = ("name", "subreddit_id")) -> DataFrame:
     """Captures with a payload and the required observation fields present, flattened."""
     cond = F.col("data").isNotNull()

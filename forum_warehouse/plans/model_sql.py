@@ -6,8 +6,7 @@ in DuckDB and compare the rows with the Spark builders.
 
 from forum_warehouse.schemas import LEAF_PATHS
 
-_LEAF_SELECT = ",\n    ".join(f"data.{path} AS {name}" for path, name in LEAF_PATHS)
-_LEAF_NAMES = ", ".join(name for _, name in LEAF_PATHS)
+LEAF_SELECT = ",\n    ".join(f"data.{path} AS {name}" for path, name in LEAF_PATHS)
 _LOG_SELECT = ", ".join(
     "coalesce(author_fullname, 't2_unknown') AS author_fullname" if name == "author_fullname" else name
     for _, name in LEAF_PATHS
@@ -15,7 +14,7 @@ _LOG_SELECT = ", ".join(
 
 PROCESSED_CTE = f"""processed AS (
   SELECT DISTINCT
-    {_LEAF_SELECT},
+    {LEAF_SELECT},
     capture_date AS date
   FROM post_captures
 )"""

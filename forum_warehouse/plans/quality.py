@@ -162,12 +162,6 @@ def evaluate_checks(tables: Mapping[str, DataFrame], specs: list[CountCheck]) ->
     return out
 
 
-def skipped_checks(spark: SparkSession, specs: list[CountCheck]) -> DataFrame:
-    """Report rows for checks of tables that were not rebuilt."""
-    rows = [(c.name, c.table, None, c.operation, c.expected, "skipped") for c in specs]
-    return spark.createDataFrame(rows, WAREHOUSE_REPORT)
-
-
 def warehouse_checks(tables: Mapping[str, DataFrame], ds: str) -> DataFrame:
     """The eleven standard count checks on snapshots, dimensions and facts for run day ``ds``."""
     return evaluate_checks(tables, warehouse_check_specs(ds))

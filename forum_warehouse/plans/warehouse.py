@@ -29,7 +29,6 @@ from forum_warehouse.plans.quality import (
     WAREHOUSE_REPORT,
     day_has_rows,
     evaluate_checks,
-    skipped_checks,
     warehouse_check_specs,
 )
 from forum_warehouse.schemas import (
@@ -144,15 +143,6 @@ def build_warehouse_day(wh: Warehouse, ds: str) -> DataFrame:
     return wh.spark.createDataFrame(rows, WAREHOUSE_REPORT)
 
 
-BACKFILL_REPORT = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("day", T.StringType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
-
-
 def backfill(wh: Warehouse, start: str, end: str) -> DataFrame:
     """Build snapshots and facts for every day from ``start`` to ``end`` at once.
 

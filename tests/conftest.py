@@ -95,7 +95,7 @@ def _norm(v):
 
 def _sort_key(row):
     return tuple(
-        (x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row
+        (x is None, f"{x:.12g}" if isinstance(x, float) else str(x)) for x in row
     )
 
 
