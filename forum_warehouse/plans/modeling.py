@@ -138,25 +138,30 @@ def title_topic_clusters(captures: DataFrame, topics: int = 12, seed: int = 7, t
 
     Titles are lower-cased and split on non-letters, common English words are
     removed, and TF-IDF vectors are clustered with cosine k-means.  A topic's
-    terms are the largest weights of its cluster center.
+    terms are the largest weights of its cluster center.  Titles left without
+    any term (only emoji or common words) keep their row with a NULL topic.
     """
     posts = final_readings(captures).select("post_id", "subreddit_id", F.coalesce("title", F.lit("")).alias("title"))
-    pipeline = Pipeline(
+    featurize = Pipeline(
         stages=[
             RegexTokenizer(inputCol="title", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
             StopWordsRemover(inputCol="tokens", outputCol="words"),
             CountVectorizer(inputCol="words", outputCol="tf", vocabSize=1 << 16, minDF=2.0),
             IDF(inputCol="tf", outputCol="tfidf"),
-            KMeans(featuresCol="tfidf", predictionCol="topic", k=topics, seed=seed, distanceMeasure="cosine"),
         ]
-    )
-    model = pipeline.fit(posts)
-    vocab = model.stages[2].vocabulary
-    centers = model.stages[-1].clusterCenters()
+    ).fit(posts)
+    weight = F.aggregate(vector_to_array("tfidf"), F.lit(0.0), lambda acc, x: acc + F.abs(x))
+    vectors = featurize.transform(posts).withColumn("_has_terms", weight > 0)
+    with_terms = vectors.where("_has_terms")
+    kmeans = KMeans(featuresCol="tfidf", predictionCol="topic", k=topics, seed=seed, distanceMeasure="cosine").fit(with_terms)
+    vocab = featurize.stages[2].vocabulary
     spark = captures.sparkSession
     top_terms = spark.createDataFrame(
-        [(i, [vocab[j] for j in center.argsort()[::-1][:terms] if center[j] > 0]) for i, center in enumerate(centers)],
+        [(i, [vocab[j] for j in c.argsort()[::-1][:terms] if c[j] > 0]) for i, c in enumerate(kmeans.clusterCenters())],
         "topic int, topic_terms array<string>",
     )
-    assigned = model.transform(posts).select("post_id", "subreddit_id", "title", F.col("topic").cast("int").alias("topic"))
-    return assigned.join(F.broadcast(top_terms), "topic").select("post_id", "subreddit_id", "topic", "topic_terms", "title")
+    assigned = kmeans.transform(with_terms).select("post_id", "subreddit_id", "title", F.col("topic").cast("int").alias("topic"))
+    without = vectors.where(~F.col("_has_terms")).select("post_id", "subreddit_id", "title", F.lit(None).cast("int").alias("topic"))
+    return assigned.unionByName(without).join(F.broadcast(top_terms), "topic", "left").select(
+        "post_id", "subreddit_id", "topic", "topic_terms", "title"
+    )

@@ -32,7 +32,11 @@ def test_title_topics_separate_distinct_vocabularies(spark):
         words = garden if i % 2 else engine
         title = " ".join(words[(i + k) % 5] for k in range(3))
         rows.append(("f", "2022-12-01", 0, None, observation(name=f"t3_{i}", subreddit_id="t5_a", title=title, score=i)))
+    rows.append(("f", "2022-12-01", 0, None, observation(name="t3_emoji", subreddit_id="t5_a", title="🚀 🎉", score=1)))
     topics = title_topic_clusters(captures(spark, rows), topics=2, seed=3).collect()
+    assert len(topics) == 61
+    assert [r.topic for r in topics if r.post_id == "t3_emoji"] == [None]
+    topics = [r for r in topics if r.post_id != "t3_emoji"]
     by_topic = {}
     for r in topics:
         by_topic.setdefault(r.topic, set()).add(int(r.post_id[3:]) % 2)
