@@ -117,3 +117,10 @@ def test_user_checks_agree_with_duckdb(spark, sf001):
         observed = None if not rows or rows[0][0] is None else int(rows[0][0])
         passed = observed is not None and {"=": observed == value, ">": observed > value, "<": observed < value}[op]
         assert report[check_id] == (observed, "pass" if passed else "fail"), check_id
+
+
+def test_dimension_and_fact_keys_are_unique(spark, sf001):
+    from forum_warehouse import jobs
+
+    unique = {r.table_name: r.breaches for r in jobs.constraint_audit(spark, sf001).collect() if r.rule == "unique"}
+    assert unique == {"creators_d": 0, "posts_d": 0, "subreddits_d": 0, "post_fact": 0}
