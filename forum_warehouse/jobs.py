@@ -525,3 +525,10 @@ def title_topic_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     from forum_warehouse.plans.modeling import title_topic_clusters as cluster
 
     return cluster(_captures(spark, source_dir))
+
+
+def similar_communities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five most similar communities of each community by shared creators."""
+    from forum_warehouse.plans.communities import similar_communities as similar
+
+    return similar(_captures(spark, source_dir))

@@ -287,3 +287,20 @@ fit AS (
 horizon AS (SELECT epoch(max(CAST(capture_date AS DATE))) + 86400 AS h FROM post_captures)
 SELECT sub AS subreddit_id, b * 86400 AS slope_per_day, my + b * (h - mt) AS forecast, points
 FROM fit, horizon"""
+
+SIMILAR_COMMUNITIES_SQL = """WITH e AS (
+  SELECT DISTINCT data.author_fullname AS creator, data.subreddit_id AS sub FROM post_captures
+  WHERE data.subreddit_id IS NOT NULL AND data.author_fullname IS NOT NULL AND data.author_fullname <> ''
+),
+sizes AS (SELECT sub, count(*) AS n FROM e GROUP BY sub),
+shared AS (
+  SELECT a.sub AS a, b.sub AS b, count(*) AS k FROM e a JOIN e b ON a.creator = b.creator AND a.sub <> b.sub
+  GROUP BY a.sub, b.sub
+),
+scored AS (
+  SELECT s.a AS subreddit_id, s.b AS other_id, s.k / (sa.n + sb.n - s.k) AS similarity
+  FROM shared s JOIN sizes sa ON sa.sub = s.a JOIN sizes sb ON sb.sub = s.b
+)
+SELECT subreddit_id, CAST(rank AS INTEGER) AS rank, other_id, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY subreddit_id ORDER BY similarity DESC, other_id ASC) AS rank FROM scored
+) WHERE rank <= 5"""

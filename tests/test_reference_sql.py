@@ -56,6 +56,7 @@ CASES = {
     "capture_latency": (jobs.capture_latency, engagement_sql.CAPTURE_LATENCY_SQL),
     "creator_block_changes": (jobs.creator_block_changes, engagement_sql.CREATOR_BLOCK_CHANGES_SQL),
     "daily_engagement_rollup": (jobs.daily_engagement_rollup, engagement_sql.DAILY_ENGAGEMENT_ROLLUP_SQL),
+    "similar_communities": (jobs.similar_communities, engagement_sql.SIMILAR_COMMUNITIES_SQL),
 }
 
 ORDERED = {"count_rows_by", "holiday_list"}
