@@ -3,7 +3,7 @@
 Everything here is plain DataFrame code.  Two choices matter at scale:
 
 * :func:`latest_per_key` keeps one whole row per key with a ``max`` over a
-  struct of the ordering columns.  That is a hash aggregate with a map-side
+  struct of the ordering columns.  That is an aggregate with a map-side
   partial step, so a key holding a third of all rows never lands whole in one
   task, unlike a ``row_number`` window over the key.
 * :func:`row_positions` numbers rows in a total order without a window over the

@@ -3,7 +3,7 @@
 The recurring step is a post's *reading*: one row chosen among its captures
 by a preference order (latest capture, then largest score, then most
 comments).  It is computed as the maximum of a struct holding the preference
-fields first, a hash aggregate with a map-side partial step, so a post or
+fields first, an aggregate with a map-side partial step, so a post or
 community with a huge share of the rows is never gathered into one task.
 """
 
