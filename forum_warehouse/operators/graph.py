@@ -4,7 +4,7 @@ Communities are linked through the creators they share.  Expanding that into
 community pairs costs the square of each creator's community count, so both
 algorithms here work on the (member, node) edges directly:
 
-* connected components by label propagation across the two sides,
+* connected components from each node's links to the smallest node of its members,
 * PageRank of the shared-member graph, whose weighted step
   ``sum_u r(u) w(u, v) / W(u)`` equals ``sum over members c of v of (S(c) - x(v))``
   with ``x(u) = r(u) / W(u)`` and ``S(c)`` the sum of ``x`` over c's nodes.
@@ -27,36 +27,56 @@ from forum_warehouse.session import IterationStore
 CHECK_EVERY = 5
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str, member: str, max_rounds: int = 100) -> DataFrame:
-    """Each node with the smallest node id reachable through shared members.
+def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) of every node named in ``links``; the component is its smallest node.
 
-    ``nodes`` has one column ``node``; ``edges`` holds distinct (``member``,
-    ``node``) pairs.  Each round moves labels node -> member -> node, so the
-    number of rounds is the graph's diameter in nodes.
+    Alternating large-star and small-star steps (Kiveris et al., 2014) replace each
+    link by links to the smallest neighbour, so paths halve and a chain of n nodes
+    takes about log n steps.  Minima are grouped aggregates joined back to the
+    links; no node's neighbours are gathered in one row or task.  The steps end when
+    every node has one link, to a node that has none.  Null ends link nothing.
     """
-    store = IterationStore(nodes.sparkSession, "components")
-    edges = store.pin(edges.select(member, node))
-    labels = store.pin(nodes.select(F.col(node), F.col(node).alias("label")))
-    for _ in range(max_rounds):
-        small = broadcast_if_small(labels)
-        member_label = edges.join(small, node).groupBy(member).agg(F.min("label").alias("label"))
-        node_label = edges.join(member_label, member).groupBy(node).agg(F.min("label").alias("new"))
-        updated = store.pin(
-            labels.join(node_label, node, "left").select(
-                node, F.least("label", F.coalesce("new", "label")).alias("label"), (F.col("new") < F.col("label")).alias("_moved")
-            )
-        )
-        labels = updated.drop("_moved")
-        if not updated.where(F.col("_moved")).limit(1).take(1):
+    store = IterationStore(links.sparkSession, "components")
+    edges = links.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("u"), F.least(a, b).alias("v")
+    )
+    edges, before = _pinned_edges(store, edges.distinct())
+    while before[0]:
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(smallest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = store.pin(large.distinct())
+        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(smallest, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges, after = _pinned_edges(store, small.union(smallest.select("u", F.col("m").alias("v"))).distinct())
+        if after == before:
             break
-    else:
-        store.close()
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    result = labels.checkpoint(eager=True)
+        before = after
+    result = edges.union(edges.select("v", "v")).distinct().toDF("node", "component").checkpoint(eager=True)
     store.close()
     return result
 
 
+def _pinned_edges(store: IterationStore, edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """The edges as a written table, with their count and a fingerprint of them all."""
+    edges = store.pin(edges)
+    mark = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u") % 1000003)).first()
+    return edges, tuple(mark)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str, member: str) -> DataFrame:
+    """Each node with the smallest node id reachable through shared members, as ``label``.
+
+    ``nodes`` has one column ``node``; ``edges`` holds distinct (``member``, ``node``)
+    pairs.  Linking each node to its members' smallest nodes connects the same nodes
+    as all pairs would, with one link per edge.
+    """
+    smallest = edges.groupBy(member).agg(F.min(node).alias("_first"))
+    links = edges.join(smallest, member).select(F.col(node).alias("a"), F.col("_first").alias("b"))
+    found = linked_components(links).select(F.col("node").alias(node), "component")
+    return nodes.select(node).join(found, node, "left").select(node, F.coalesce("component", node).alias("label"))
+
+
 def member_signatures(edges: DataFrame, node: str, member: str) -> DataFrame:
     """(sig, weight, k, node) rows: one signature per distinct node set held by two or more
     nodes' members, with the number of members sharing it."""

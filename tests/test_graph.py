@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 
+from forum_warehouse.operators.graph import linked_components
 from forum_warehouse.plans.communities import community_creator_components, community_rank, creator_edges
 
 from .fixtures import captures, observation
@@ -57,6 +58,17 @@ def test_components_match_brute_force(spark):
     assert got["t5_99"] == ("t5_99", 1)
 
 
+def test_long_chain_is_one_component(spark):
+    order = random.Random(2).sample(range(1000), 1000)
+    links = [(a, b) for a, b in zip(order, order[1:])] + [(2000, 2001), (2001, 2000), (3000, 3000), (None, 5)]
+    got = {r.node: r.component for r in linked_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == dict.fromkeys(range(1000), 0) | {2000: 2000, 2001: 2000}
+
+
+def test_no_links_give_no_components(spark):
+    assert linked_components(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
 def test_pagerank_matches_dense_power_iteration(spark):
     caps = _graph(spark, seed=9)
     nodes, w = _weights(caps)
