@@ -34,12 +34,22 @@ def with_shingles(df: DataFrame, text: str, out: str) -> DataFrame:
     blank = F.translate(F.lower(F.coalesce(F.col(text), F.lit(""))), "\t\n\x0b\f\r", "     ")
     words = df.withColumn("_words", F.split(blank, " ")).drop(text)
     words = words.withColumn("_words", F.transform(F.array_remove("_words", ""), lambda w: F.xxhash64(w)))
+    # Hashes of 2, 4 and then 5 consecutive words.  No step looks other words up by place, so
+    # the cost stays linear even where the optimizer repeats an expression in a pushed filter.
+    count = F.greatest(F.size("_words") - F.lit(WIDTH - 1), F.least(F.size("_words"), F.lit(1)))
+    two = words.withColumn("_two", F.zip_with("_words", _from("_words", 1), _pair_hash))
+    four = two.withColumn("_four", F.zip_with("_two", _from("_two", 2), _pair_hash))
+    five = F.zip_with("_four", _from("_words", 4), _pair_hash)
+    return four.withColumn(out, F.slice(five, F.lit(1), count)).drop("_words", "_two", "_four")
 
-    def shingle(word: Column, i: Column) -> Column:
-        return F.xxhash64(word, *[F.get("_words", i + F.lit(k)) for k in range(1, WIDTH)])
 
-    count = F.greatest(F.size("_words") - F.lit(WIDTH - 1), F.least(F.size("_words"), F.lit(1)))
-    return words.withColumn("_words", F.slice(F.transform("_words", shingle), F.lit(1), count)).withColumnRenamed("_words", out)
+def _pair_hash(a: Column, b: Column) -> Column:
+    return F.xxhash64(a, b)
+
+
+def _from(array: str, skipped: int) -> Column:
+    """The array without its first elements."""
+    return F.slice(array, F.lit(skipped + 1), F.greatest(F.size(array) - F.lit(skipped), F.lit(0)))
 
 
 def _sketched(items: DataFrame, percent: int) -> DataFrame:
@@ -80,7 +90,7 @@ def contained_items(
 
     source = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"), F.col(text).alias("_text"))
     probes = with_shingles(source, "_text", "_shingles")
-    probes = probes.select("doc_id", "text_key", F.size("_shingles").alias("_n"), F.explode("_shingles").alias("probe"))
+    probes = probes.select("doc_id", "text_key", F.size("_shingles").alias("_n"), F.explode_outer("_shingles").alias("probe"))
     candidates = probes.join(sketches, "probe").where(F.col("_n") >= F.col("least")).select("doc_id", "text_key", "item")
     candidates = candidates.groupBy("doc_id", "text_key").agg(F.collect_set("item").alias("found"))
     candidates = broadcast_if_small(store.pin(candidates).toDF("_id", "_key", "found"))
