@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from forum_warehouse.llm.decontamination import contained_items
 from forum_warehouse.llm.near_duplicates import near_duplicates
+from forum_warehouse.llm.packing import packed_sequences
+from forum_warehouse.llm.vector_search import top_inner_products
 from forum_warehouse.tables import input_path
 
 
@@ -24,3 +26,13 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the share of it that they hold."""
     found = contained_items(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
     return found.select("doc_id", "item_id", "shared", "item_shingles", "containment")
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents cut and packed into sequences of 2048 tokens."""
+    return packed_sequences(_table(spark, source_dir, "documents"), capacity=2048)
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth embedding with all others."""
+    return top_inner_products(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0, scale=256, k=5)
