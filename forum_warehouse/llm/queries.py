@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forum_warehouse.llm.decontamination import contained_items
 from forum_warehouse.llm.near_duplicates import near_duplicates
 from forum_warehouse.llm.packing import packed_sequences
+from forum_warehouse.llm.quality import fit_quality
+from forum_warehouse.llm.toxicity import fit_severity
 from forum_warehouse.llm.vector_search import top_inner_products
 from forum_warehouse.tables import input_path
 
+# Documents with a lower quality score are rejected.
+GOOD_QUALITY = 0.3
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(source_dir, name))
@@ -36,3 +41,29 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five highest integer inner products of every fiftieth embedding with all others."""
     return top_inner_products(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0, scale=256, k=5)
+
+
+def _fold(doc_id: str) -> Column:
+    """One of five folds by a checksum of the id; fold 0 is held out from training."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document from a model that never saw the held-out fifth."""
+    docs, labels = (_table(spark, source_dir, t) for t in ("documents", "labels"))
+    model = fit_quality(docs, labels.where(_fold("doc_id") != 0))
+    scored = docs.select("doc_id", (_fold("doc_id") == 0).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Severity grade of every document, and whether it is more likely toxic than not."""
+    docs, labels = (_table(spark, source_dir, t) for t in ("documents", "labels"))
+    model = fit_severity(docs, labels.where(_fold("doc_id") != 0))
+    graded = docs.select("doc_id", model.severity(F.col("text")).alias("found"))
+    return graded.select(
+        "doc_id",
+        (F.col("found.toxic") >= 0.5).alias("toxic"),
+        F.col("found.grade").alias("grade"),
+        F.col("found.expected").alias("expected_severity"),
+    )

@@ -36,6 +36,8 @@ def _byte_values() -> tuple[np.ndarray, np.ndarray]:
 
 
 _VALUES, _SPACE = _byte_values()
+# White space, control and punctuation characters of ASCII.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 class _Powers:
@@ -56,13 +58,14 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of texts laid end to end, and where each text's words begin.
 
-    ``data`` holds the UTF-8 bytes, ``offsets`` each text's start and the end of the last.
+    ``data`` holds the UTF-8 bytes, ``offsets`` each text's start and the end of the last; ``between``
+    marks the bytes that end a word.
     """
     n = len(data)
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     cuts = offsets[(offsets > 0) & (offsets < n)]
