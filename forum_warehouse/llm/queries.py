@@ -5,16 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forum_warehouse.llm.backoff_scores import backoff_scores
 from forum_warehouse.llm.decontamination import contained_items
+from forum_warehouse.llm.language import page_languages
 from forum_warehouse.llm.near_duplicates import near_duplicates
 from forum_warehouse.llm.packing import packed_sequences
+from forum_warehouse.llm.pseudonyms import with_surrogates
 from forum_warehouse.llm.quality import fit_quality
 from forum_warehouse.llm.toxicity import fit_severity
+from forum_warehouse.llm.url_filter import url_verdicts
 from forum_warehouse.llm.vector_search import top_inner_products
 from forum_warehouse.tables import input_path
 
 # Documents with a lower quality score are rejected.
 GOOD_QUALITY = 0.3
+ALLOWED_URLS = ["com/", "www.example.com/en/"]
+BLOCKED_URLS = ["example.com/en/", "net/es/", "net/fr/"]
+# Decides the surrogates of personal data; a secret of your own belongs in its place.
+SURROGATE_KEY = "surrogates of the sample corpus"
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -67,3 +75,24 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("found.grade").alias("grade"),
         F.col("found.expected").alias("expected_severity"),
     )
+
+
+def page_language(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every web page from its text, markup and address."""
+    return page_languages(_table(spark, source_dir, "pages"), _table(spark, source_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each web page may be used, by its URL."""
+    return url_verdicts(_table(spark, source_dir, "pages"), ALLOWED_URLS, BLOCKED_URLS)
+
+
+def document_backoff_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely the rest of the corpus makes each document's words."""
+    return backoff_scores(_table(spark, source_dir, "documents"))
+
+
+def documents_with_surrogates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with personal data and secrets replaced by surrogates, and their number."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return with_surrogates(docs, SURROGATE_KEY, count="replaced")
