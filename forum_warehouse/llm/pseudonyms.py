@@ -40,21 +40,24 @@ _ALPHABETS = [
 _HEX = "0123456789abcdef"
 
 _IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-_NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-PATTERN = "|".join(
+_ALL_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
+_DATA = "|".join(
     [
-        r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",  # e-mail
         r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",  # phone, international
         r"(?<![\d(])(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?!\d)",  # phone, national
         _IP,
         r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])",  # card number
         r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",  # social security number
-        r"\bAKIA[0-9A-Z]{16}\b",  # access key
-        r"\b[0-9a-f]{32,64}\b",  # token
-        r"(?<=\b(?:password|passwd|pwd|secret|token|api_key|apikey|key)=)[^\s\"'&,;]{6,}",  # assigned secret
-        rf"(?<!\p{{L}})(?:{_NAMES})(?!\p{{L}})(?: \p{{Lu}}\p{{Ll}}+(?!\p{{L}}))?",  # person
+        r"(?<![^\s\"'<>()\[\],;:=|])[^\s\"'<>()\[\],;:=|@]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",  # e-mail
+        r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])",  # access key
+        r"(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])",  # token
+        r"(?<==)(?<=(?:password|passwd|pwd|secret|token|api_key|apikey|key)=)[^\s\"'&,;]{6,}",  # assigned secret
     ]
 )
+_PERSON = rf"(?<!\p{{L}})(?:{'|'.join(_ALL_NAMES)})(?!\p{{L}})(?: \p{{Lu}}\p{{Ll}}+(?!\p{{L}}))?"
+PATTERN = f"{_DATA}|{_PERSON}"
+# Every kind but persons has one of these characters, so most lines need no closer look.
+_HINT = "[0-9@=]"
 # Country codes and key prefixes say what an entity is, not whose.
 _KEPT_START = r"^(?:\+\d{1,3}(?=[ (.-])|AKIA)"
 
@@ -96,7 +99,12 @@ def _with_check_digit(number: Column) -> Column:
 
 def surrogate(entity: Column, attempt: Column, key: str) -> Column:
     """The replacement of one entity."""
-    draws = _draws(entity, attempt, key)
+    # The draws are the one element of an array so that they are computed once.
+    draws = F.array(_draws(entity, attempt, key))
+    return F.get(F.transform(draws, lambda drawn: _replacement(entity, drawn)), F.lit(0))
+
+
+def _replacement(entity: Column, draws: Column) -> Column:
     start = F.regexp_extract(entity, _KEPT_START, 0)
     rest = entity.substr(F.length(start) + 1, F.length(entity))
     plain = F.concat(start, _redrawn(rest, draws, _ALPHABETS))
@@ -116,8 +124,23 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
     return found.otherwise(plain)
 
 
+def _found_by_line(text: Column) -> Column:
+    """The entities of each line of a text; null if there can be none."""
+    named = F.lit(False)
+    for name in _ALL_NAMES:
+        named = named | text.contains(name)
+    lines = F.split(text, "\n", -1)
+
+    def in_line(line: Column) -> Column:
+        extracted = F.regexp_extract_all(line, F.lit(_DATA), F.lit(0))
+        return F.when(line.rlike(_HINT), extracted).otherwise(F.array().cast("array<string>"))
+
+    people = F.transform(lines, lambda line: F.regexp_extract_all(line, F.lit(PATTERN), F.lit(0)))
+    return F.when(named, people).when(text.rlike(_HINT), F.transform(lines, in_line))
+
+
 def _entities(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
+    return F.flatten(_found_by_line(text))
 
 
 def _redraws(store: IterationStore, entities: DataFrame, key: str) -> DataFrame:
@@ -164,11 +187,18 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text", count: str |
         attempt = F.lit(0) if attempts is None else F.coalesce(F.try_element_at(attempts, entity), F.lit(0))
         return surrogate(entity, attempt, key)
 
-    own = F.col(text)
-    between = F.split(own, PATTERN, -1)
-    pieces = F.zip_with(between, F.transform(_entities(own), replaced), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    personal = own.rlike(PATTERN)
-    columns = [F.when(personal, F.array_join(pieces, "")).otherwise(own).alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns]
-    if count:
-        columns.append(F.when(personal, F.size(_entities(own))).otherwise(F.lit(0)).alias(count))
-    return source.select(*columns)
+    def changed(line: Column, found: Column) -> Column:
+        # Persons are only looked for in texts with a known name, and found in all such lines.
+        pattern = F.when(line.rlike(_PERSON), F.lit(PATTERN)).otherwise(F.lit(_DATA))
+        pieces = F.zip_with(
+            F.split(line, pattern, -1), F.transform(found, replaced), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))
+        )
+        return F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(line)
+
+    source = source.withColumn("__found", _found_by_line(F.col(text)))
+    number = F.coalesce(F.aggregate("__found", F.lit(0), lambda n, line: n + F.size(line)), F.lit(0))
+    source = source.withColumn("__number", number)
+    lines = F.zip_with(F.split(text, "\n", -1), "__found", changed)
+    new = F.when(F.col("__number") > 0, F.array_join(lines, "\n")).otherwise(F.col(text)).alias(text)
+    columns = [new if c == text else F.col(f"`{c}`") for c in docs.columns]
+    return source.select(*columns, *([F.col("__number").alias(count)] if count else []))
