@@ -37,7 +37,6 @@ _ALPHABETS = [
     "αβγδεζηθικλμνξοπρστυφχψω",
     "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
 ]
-_HEX = "0123456789abcdef"
 
 _IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 _ALL_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
@@ -58,8 +57,8 @@ _PERSON = rf"(?<!\p{{L}})(?:{'|'.join(_ALL_NAMES)})(?!\p{{L}})(?: \p{{Lu}}\p{{Ll
 PATTERN = f"{_DATA}|{_PERSON}"
 # Every kind but persons has one of these characters, so most lines need no closer look.
 _HINT = "[0-9@=]"
-# Country codes and key prefixes say what an entity is, not whose.
-_KEPT_START = r"^(?:\+\d{1,3}(?=[ (.-])|AKIA)"
+# Country codes, key prefixes and a card's first digit say what an entity is, not whose.
+_START = rf"^(?:\+\d{{1,3}}(?=[ (.-])|AKIA|\d(?=(?:[ -]?\d){{12,18}}$)|(?:{'|'.join(_ALL_NAMES)})(?!\p{{L}}))"
 
 
 def _draws(entity: Column, attempt: Column, key: str) -> Column:
@@ -69,17 +68,17 @@ def _draws(entity: Column, attempt: Column, key: str) -> Column:
     return F.transform(pairs, lambda pair: F.conv(pair, 16, 10).cast("int"))
 
 
-def _redrawn(text: Column, draws: Column, alphabets: list[str]) -> Column:
-    """Every character of the alphabets replaced by one of its own alphabet; others stay."""
+def _redrawn(text: Column, draws: Column, is_hex: Column) -> Column:
+    """Every letter and digit replaced by one of its own alphabet; other characters stay."""
 
     def other(char: Column, i: Column) -> Column:
         # A second pass over the 64 draws shifts them, so long entities do not repeat.
         draw = F.get(draws, i % 64) + F.floor(i / 64).cast("int") * F.get(draws, (i + 7) % 64)
-        found = char
-        for alphabet in alphabets:
-            pick = F.get(F.array(*map(F.lit, alphabet)), draw % len(alphabet))
-            found = F.when(F.lit(alphabet).contains(char), pick).otherwise(found)
-        return found
+        found = F.when(is_hex & F.lit("abcdef").contains(char), F.substring(F.lit("abcdef"), draw % 6 + 1, F.lit(1)))
+        for alphabet in _ALPHABETS:
+            pick = F.substring(F.lit(alphabet), draw % len(alphabet) + 1, F.lit(1))
+            found = found.when(F.lit(alphabet).contains(char), pick)
+        return found.otherwise(char)
 
     return F.array_join(F.transform(F.split(text, ""), other), "")
 
@@ -105,23 +104,18 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
 
 
 def _replacement(entity: Column, draws: Column) -> Column:
-    start = F.regexp_extract(entity, _KEPT_START, 0)
-    rest = entity.substr(F.length(start) + 1, F.length(entity))
-    plain = F.concat(start, _redrawn(rest, draws, _ALPHABETS))
-    card = F.concat(entity.substr(1, 1), _redrawn(entity.substr(F.lit(2), F.length(entity)), draws, _ALPHABETS[:1]))
+    start = F.regexp_extract(entity, _START, 0)
+    rest = _redrawn(entity.substr(F.length(start) + 1, F.length(entity)), draws, entity.rlike("^[0-9a-f]{32,64}$"))
+    # A given name becomes another of its own list.
+    others = {name: [n for n in names if n != name] for names in GIVEN_NAMES.values() for name in names}
+    lists = F.create_map(*[c for name, own in others.items() for c in (F.lit(name), F.array(*map(F.lit, own)))])
+    drawn = F.transform(F.array(F.try_element_at(lists, start)), lambda own: F.get(own, F.get(draws, F.lit(63)) % F.size(own)))
     address = F.concat_ws(".", *[(F.get(draws, F.lit(i)) % 254 + 1).cast("string") for i in range(4)])
-    given, family = F.substring_index(entity, " ", 1), F.regexp_extract(entity, "(?s) .*$", 0)
-    found = (
+    return (
         F.when(entity.rlike(rf"^(?:{_IP})$"), address)
-        .when(entity.rlike(r"^\d(?:[ -]?\d){12,18}$"), _with_check_digit(card))
-        .when(entity.rlike(r"^[0-9a-f]{32,64}$"), _redrawn(entity, draws, [_HEX]))
+        .when(entity.rlike(r"^\d(?:[ -]?\d){12,18}$"), _with_check_digit(F.concat(start, rest)))
+        .otherwise(F.concat(F.coalesce(F.get(drawn, F.lit(0)), start), rest))
     )
-    for names in GIVEN_NAMES.values():
-        # Another name of the same list, never the same one.
-        place = F.array_position(F.array(*map(F.lit, names)), given).cast("int") + F.get(draws, F.lit(63)) % (len(names) - 1)
-        name = F.get(F.array(*map(F.lit, names)), place % len(names))
-        found = found.when(given.isin(names), F.concat(name, _redrawn(family, draws, _ALPHABETS)))
-    return found.otherwise(plain)
 
 
 def _found_by_line(text: Column) -> Column:

@@ -123,9 +123,8 @@ def fit_severity(
 ) -> SeverityModel:
     """Fit on at most about ``max_rows`` labelled documents, gathered as word hashes.
 
-    Labels above 1 are grades as given.  Where labels only tell toxic (1) from clean (0), a
-    first fit finds the words that mark toxic texts, and toxic texts with more than the
-    median number of such words get grade 2.  Without labelled texts of both kinds nothing
+    Labels above 1 are grades as given.  Where labels only tell toxic (1) from clean (0),
+    toxic texts with more than the median number of words that favour toxic texts get grade 2.  Without labelled texts of both kinds nothing
     is toxic.  Null and empty texts have no evidence and are graded by the thresholds alone.
     """
 
@@ -149,8 +148,7 @@ def fit_severity(
     rows, features = rows[telling[features]], (np.cumsum(telling) - 1)[features[telling[features]]]
     words = words[telling]
     if grades.max() == 1:
-        weights, _ = fit_ordinal(rows, features, len(words), grades, 2)
-        marks = np.bincount(rows, (weights > 0.1)[features], minlength=len(grades))
+        marks = np.bincount(rows, minlength=len(grades))
         grades = grades + ((grades == 1) & (marks > np.median(marks[grades == 1])))
     weights, thresholds = fit_ordinal(rows, features, len(words), grades, int(grades.max()) + 1)
     used = weights != 0
