@@ -135,8 +135,8 @@ def raw_landing_write(spark: SparkSession, source_dir: str) -> DataFrame:
 def concat_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hot and new listing posts appended, a post listed in both kept twice."""
     responses = read_input(spark, source_dir, "listing_responses")
-    hot = landing.listing_posts(responses.where(F.col("listing_type") == "hot"), limit=None)
-    new = landing.listing_posts(responses.where(F.col("listing_type") == "new"), limit=None)
+    hot = landing.listing_posts(responses.where(F.col("listing_type") == "hot"))
+    new = landing.listing_posts(responses.where(F.col("listing_type") == "new"))
     from forum_warehouse.operators.relational import concat_listings as append
 
     return append(hot, new)

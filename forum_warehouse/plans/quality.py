@@ -7,6 +7,7 @@ import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ def scalar_checks(spark: SparkSession, checks: DataFrame) -> DataFrame:
             result = result.toDF(*[f"_c{i}" for i in range(len(result.columns))])
             first = result.select(F.col("_c0").cast("long")).first()
             observed = None if first is None else first[0]
-        except PySparkException:
+        except (PySparkException, Py4JJavaError):
             rows.append((check["check_id"], None, op, check["value"], "error"))
             continue
         status = "pass" if _compare(observed, op, check["value"]) else "fail"

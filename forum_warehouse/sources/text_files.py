@@ -10,11 +10,12 @@ from forum_warehouse.sources.parquet import read_day
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a typed CSV skipping one header line per file; a bad line fails the load.
+    """Read a typed CSV with one header line per file; a bad line, or a header that
+    differs from the schema's names or their order, fails the load.
 
     ``True``/``False`` parse as booleans and empty fields as NULL.
     """
-    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
 
 
 def csv_write(df: DataFrame, path: str) -> None:

@@ -105,3 +105,10 @@ def test_top_level_array_file_gives_one_row_per_element(spark, tmp_dir):
     with open(f"{empty}/forum.json", "w") as fh:
         fh.write("[]")
     assert landing.json_scan(spark, empty).count() == 0
+
+
+def test_csv_with_swapped_columns_fails(spark, tmp_dir):
+    spark.createDataFrame([(1, 2)], "weekday int, week int").write.option("header", True).csv(f"{tmp_dir}/swapped")
+    schema = spark.createDataFrame([], "week int, weekday int").schema
+    with pytest.raises(Exception, match="header"):
+        csv_scan(spark, f"{tmp_dir}/swapped", schema).collect()
