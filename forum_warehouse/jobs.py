@@ -22,7 +22,7 @@ from forum_warehouse.plans import (
     quality,
 )
 from forum_warehouse.plans import warehouse as wh_plans
-from forum_warehouse.plans.loads import load_logs, store_processed
+from forum_warehouse.plans.loads import load_files, load_logs, store_processed
 from forum_warehouse.plans.transform import sql_transform as run_sql_transform
 from forum_warehouse.schemas import CALENDAR, INPUT_TABLES, POST_LOGS, PROCESSED
 from forum_warehouse.session import new_run_dir
@@ -56,13 +56,15 @@ def _capture_days(spark: SparkSession, source_dir: str) -> list[str]:
 
 class _Model:
     """The warehouse tables of a source folder derived in one session, the post log
-    materialized once so every table built from it reads it from the shared folder."""
+    stored once as Parquet in the shared folder, where every table built from it reads its own columns."""
 
     def __init__(self, spark: SparkSession, source_dir: str, ds: str | None = None):
         self.spark = spark
         captures = _captures(spark, source_dir)
         self.ds = ds or model.latest_day(captures, "capture_date")
-        self.logs = ingest.captures_to_post_logs(captures).checkpoint(eager=True)
+        stored = f"{new_run_dir(spark, 'model')}/post_logs"
+        replace_table(ingest.captures_to_post_logs(captures), stored)
+        self.logs = read_table(spark, stored, POST_LOGS)
 
     def creators_snapshot(self) -> DataFrame:
         return model.creators_snapshot(self.logs)
@@ -109,6 +111,16 @@ def load_post_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, f"{run}/post_logs", POST_LOGS)
 
 
+def load_capture_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored capture files loaded into the processed day table by the day in their keys; read back.
+
+    Files that cannot be read are listed in the run's ``files`` table.
+    """
+    run = new_run_dir(spark, "capture_files")
+    load_files(read_input(spark, source_dir, "capture_files"), f"{run}/processed", f"{run}/files")
+    return read_table(spark, f"{run}/processed", PROCESSED)
+
+
 def listing_select(spark: SparkSession, source_dir: str) -> DataFrame:
     """Saved responses of watched pairs with their child counts."""
     return landing.listing_select(
@@ -269,7 +281,7 @@ def calendar_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """The day calendar exported as CSV and read back with its declared types."""
     cal = calendar.calendar_dataset(spark, calendar.holiday_table(read_input(spark, source_dir, "holiday_rules")))
     out = new_run_dir(spark, "calendar_csv")
-    csv_write(cal, out)
+    csv_write(cal, out, one_file=True)
     return stage_load(spark, out, "csv", CALENDAR)
 
 
@@ -277,7 +289,7 @@ def dates_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """The date dimension loaded from the exported calendar CSV and stored whole; read back."""
     run = new_run_dir(spark, "dates")
     cal = calendar.calendar_dataset(spark, calendar.holiday_table(read_input(spark, source_dir, "holiday_rules")))
-    csv_write(cal, f"{run}/calendar_csv")
+    csv_write(cal, f"{run}/calendar_csv", one_file=True)
     staged = stage_load(spark, f"{run}/calendar_csv", "csv", CALENDAR)
     replace_table(calendar.dates_dim(staged), f"{run}/dwr_dates", sort_by=["date"])
     from forum_warehouse.schemas import DATES_DIM

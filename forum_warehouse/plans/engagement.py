@@ -185,6 +185,25 @@ def score_drop_alerts(readings: DataFrame, min_previous: int = 20) -> DataFrame:
     ).select("post_id", "capture_date", "capture_hour", "prev_score", "score")
 
 
+def post_sessions(readings: DataFrame, gap_hours: int = 3) -> DataFrame:
+    """Each post's captured hours in sessions, split where the next hour is over ``gap_hours`` away."""
+    w = Window.partitionBy("post_id").orderBy("t")
+    points = readings.select("post_id", hour_start_epoch("capture_date", "capture_hour").alias("t"), "score")
+    starts = F.coalesce(F.col("t") - F.lag("t").over(w) > gap_hours * 3600, F.lit(True))
+    numbered = points.withColumn("_starts", starts.cast("int")).withColumn("_session", F.sum("_starts").over(w))
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return (
+        numbered.groupBy("post_id", "_session")
+        .agg(
+            F.timestamp_add("SECOND", F.min("t"), epoch).alias("session_start"),
+            F.timestamp_add("SECOND", F.max("t") + 3600, epoch).alias("session_end"),
+            F.count(F.lit(1)).alias("hours"),
+            F.max("score").alias("peak_score"),
+        )
+        .drop("_session")
+    )
+
+
 def post_velocity(captures: DataFrame, window_hours: int = 24) -> DataFrame:
     """Score gained per hour over the readings within ``window_hours`` after each post's creation.
 

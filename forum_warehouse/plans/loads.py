@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forum_warehouse.plans.ingest import post_logs
+from forum_warehouse.plans.ingest import post_logs, processed_posts
 from forum_warehouse.schemas import PROCESSED
-from forum_warehouse.sources.parquet import read_table, replace_partition, write_day_partitions
+from forum_warehouse.sources.landing import parse_capture_files, stored_posts
+from forum_warehouse.sources.parquet import read_table, replace_partition, require_columns, write_day_partitions
 from forum_warehouse.sources.text_files import stage_load
 
 # Within a day, files are clustered by community and post so min/max statistics prune well.
@@ -20,8 +21,9 @@ def store_processed(processed: DataFrame, root: str) -> None:
 
 
 def stage_processed(spark: SparkSession, processed_root: str, ds: str | None = None) -> DataFrame:
-    """Processed rows of one day (or all days), conformed to the declared columns."""
+    """Processed rows of one day (or all days) in the declared columns; a missing one fails."""
     if ds is None:
+        require_columns(spark, processed_root, PROCESSED, by="date")
         return read_table(spark, processed_root, PROCESSED)
     day = stage_load(spark, processed_root, "parquet", PROCESSED, partition_col="date", ds=ds)
     return day.withColumn("date", F.lit(ds))
@@ -38,3 +40,28 @@ def load_logs(spark: SparkSession, processed_root: str, logs_root: str, ds: str
         write_day_partitions(logs, logs_root, by="snapshot_date", cluster_by=PROCESSED_CLUSTER)
     else:
         replace_partition(logs, logs_root, "snapshot_date", ds, cluster_by=PROCESSED_CLUSTER)
+
+
+class UnreadableFiles(RuntimeError):
+    """Capture files whose content is not a complete JSON array."""
+
+
+def load_files(files: DataFrame, processed_root: str, files_root: str) -> None:
+    """Replace the days of stored capture files (``path``, ``content``) in the processed table.
+
+    ``files_root`` receives a row per file: ``path``, ``capture_date``, ``capture_hour`` and ``posts``,
+    their number, which is NULL for unreadable files.  The readable ones are loaded all the same;
+    :func:`require_readable` then reports the run as failed.
+    """
+    parsed = parse_capture_files(files)
+    store_processed(processed_posts(stored_posts(parsed)), processed_root)
+    parsed.withColumn("posts", F.array_size("posts")).write.mode("overwrite").parquet(files_root)
+
+
+def require_readable(spark: SparkSession, files_root: str) -> None:
+    """Fail if a load set files aside."""
+    unreadable = spark.read.parquet(files_root).where(F.col("posts").isNull())
+    count = unreadable.count()
+    if count:
+        some = [r.path for r in unreadable.orderBy("path").limit(10).collect()]
+        raise UnreadableFiles(f"{count} capture files are unreadable, among them {', '.join(some)}")

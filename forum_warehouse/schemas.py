@@ -133,6 +133,7 @@ LISTING_RESPONSES = struct_of(
     "community STRING, listing_type STRING, capture_date STRING, capture_hour INT, body STRING"
 )
 LANDING_FILES = struct_of("path STRING, size_bytes BIGINT, modified_at TIMESTAMP")
+CAPTURE_FILES = struct_of("path STRING, content STRING")
 WATCH_LIST = struct_of("community STRING, listing_type STRING, added_on DATE")
 QUALITY_CHECKS = struct_of(
     "check_id BIGINT, description STRING, query STRING, operation STRING, value BIGINT"
@@ -143,6 +144,7 @@ INPUT_TABLES = {
     "post_captures": CAPTURES,
     "listing_responses": LISTING_RESPONSES,
     "landing_files": LANDING_FILES,
+    "capture_files": CAPTURE_FILES,
     "watch_list": WATCH_LIST,
     "holiday_rules": HOLIDAY_RULES,
     "quality_checks": QUALITY_CHECKS,

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from forum_warehouse.schemas import SchemaMismatch
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system of the path."""
@@ -18,6 +20,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def require_columns(spark: SparkSession, path: str, schema: T.StructType, by: str) -> None:
+    """Fail if the files of any ``<by>=<value>`` folder of a table lack a declared column.
+
+    Reading with a declared schema fills such a column with NULL, so the files' own schemas are
+    compared; that reads one file footer per folder.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [s.getPath() for s in fs.listStatus(hpath) if s.getPath().getName().startswith(f"{by}=")] if fs.exists(hpath) else []
+    for folder in folders:
+        have = spark.read.parquet(folder.toString()).columns
+        missing = [f.name for f in schema.fields if f.name not in have and f.name != by]
+        if missing:
+            raise SchemaMismatch(f"{folder.getName()} lacks columns: {', '.join(missing)}")
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table with its declared schema; a table not yet created reads as empty.
 
@@ -35,6 +54,9 @@ def read_day(spark: SparkSession, path: str, col: str, ds: str, schema: T.Struct
     day_path = f"{path}/{col}={ds}"
     if not path_exists(spark, day_path):
         return spark.createDataFrame([], day_schema)
+    missing = [f.name for f in day_schema.fields if f.name not in spark.read.parquet(day_path).columns]
+    if missing:
+        raise SchemaMismatch(f"{col}={ds} lacks columns: {', '.join(missing)}")
     return spark.read.schema(day_schema).parquet(day_path)
 
 

@@ -18,9 +18,12 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
 
 
-def csv_write(df: DataFrame, path: str) -> None:
-    """Export as CSV with one header line per file and no index column."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def csv_write(df: DataFrame, path: str, one_file: bool = False) -> None:
+    """Export as CSV with one header line per file and no index column.
+
+    ``one_file`` is for tables of bounded size, such as a calendar.
+    """
+    (df.coalesce(1) if one_file else df).write.mode("overwrite").option("header", True).csv(path)
 
 
 class UnsupportedFileType(ValueError):

@@ -1,33 +1,28 @@
 """Streaming views of the capture stream.
 
-Every builder takes the stream of raw capture rows and returns a streaming
-DataFrame; :func:`start_update_query` and :func:`start_append_query` run them
-into replay-safe sinks.  State is bounded: aggregations keyed by capture hour
-carry an event-time watermark on the hour start, so groups older than the
-lateness limit are dropped from state, and the per-post operators evict a
-post's state once the watermark passes its last capture plus the limit.
+Aggregations keyed by community or capture hour run as streaming queries with state.  Results
+that need a post's or a day's whole history keep it as Parquet instead: each micro-batch adds
+its rows and recomputes only what it touched, so no row is ever too late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forum_warehouse.functions.columns import hour_start_epoch
-from forum_warehouse.plans.ingest import flatten_fields
+from forum_warehouse.plans import engagement
+from forum_warehouse.plans.ingest import processed_posts
+from forum_warehouse.schemas import PROCESSED, struct_of
+from forum_warehouse.sources.parquet import path_exists
 from forum_warehouse.streaming.sinks import batch_log_writer
 
 # Files arrive up to 72 hours after their capture period ends, and a whole-day file's
 # period is 24 hours long, so state is kept 98 hours past the capture hour.
 LATENESS = "98 hours"
-LATENESS_SECONDS = 98 * 3600
 
 
 def _hour_event_time(df: DataFrame) -> DataFrame:
@@ -64,21 +59,6 @@ def hourly_activity(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
     )
 
 
-def dedup_observations(stream: DataFrame, lateness: str = "122 hours") -> DataFrame:
-    """Flattened observations with repeats dropped as they arrive; each distinct row once.
-
-    Repeats share their capture day, so the day's start is the event time:
-    a day's rows stay in state until the watermark passes the day's start by
-    the lateness limit plus one day, long enough for every late file of that day.
-    """
-    flat = stream.select(*flatten_fields(stream), F.col("capture_date").alias("date"))
-    keyed = flat.withColumn("_day", F.timestamp_seconds(F.unix_date(F.to_date("date")).cast("long") * 86400))
-    return (
-        keyed.withWatermark("_day", lateness)
-        .dropDuplicates([c for c in flat.columns] + ["_day"])
-    )
-
-
 def latest_subscribers(stream: DataFrame) -> DataFrame:
     """Per community, the subscriber count of its latest capture hour (largest count on ties).
 
@@ -101,155 +81,80 @@ def latest_subscribers(stream: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(stream: DataFrame, limit_hours: int = 2, lateness: str = LATENESS) -> DataFrame:
-    """Per capture hour, rows that arrived more than ``limit_hours`` after the hour ended."""
+def late_arrivals(stream: DataFrame, limit_hours: int = 2) -> DataFrame:
+    """Per capture hour, rows that arrived more than ``limit_hours`` after the hour ended.
+
+    No watermark: the latest files are the ones to report, and a year has only 8,760 hours.
+    """
     rows = _hour_event_time(stream.select("capture_date", "capture_hour", "source_file", "arrived_at"))
     end_us = (F.col("t") + 3600) * 1_000_000
     delay_us = F.unix_micros("arrived_at") - end_us
     late = rows.where(delay_us > limit_hours * 3600 * 1_000_000).withColumn("_delay_us", delay_us)
     return (
-        late.withWatermark("event_time", lateness)
-        .groupBy("capture_date", "capture_hour", "event_time")
+        late.groupBy("capture_date", "capture_hour")
         .agg(
             F.count(F.lit(1)).alias("late_rows"),
             F.size(F.collect_set("source_file")).cast("long").alias("late_files"),
             F.floor(F.max("_delay_us") / 60_000_000).cast("long").alias("max_delay_minutes"),
         )
-        .drop("event_time")
     )
 
 
-SESSIONS = T.StructType(
-    [
-        T.StructField("post_id", T.StringType()),
-        T.StructField("session_start", T.TimestampNTZType()),
-        T.StructField("session_end", T.TimestampNTZType()),
-        T.StructField("hours", T.LongType()),
-        T.StructField("peak_score", T.LongType()),
-    ]
-)
-ALERTS = T.StructType(
-    [
-        T.StructField("post_id", T.StringType()),
-        T.StructField("capture_date", T.StringType()),
-        T.StructField("capture_hour", T.IntegerType()),
-        T.StructField("prev_score", T.LongType()),
-        T.StructField("score", T.LongType()),
-    ]
-)
-# Per-post state: capture hour starts (epoch seconds) and the largest score seen in each.
-POINTS_STATE = T.StructType(
-    [
-        T.StructField("hours", T.ArrayType(T.LongType())),
-        T.StructField("scores", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-
-def _post_points(stream: DataFrame, lateness: str) -> DataFrame:
-    rows = stream.where(F.col("data").isNotNull() & F.col("data.name").isNotNull()).select(
-        F.col("data.name").alias("post_id"), "capture_date", "capture_hour", F.col("data.score").alias("score")
-    )
-    return _hour_event_time(rows).select("post_id", "t", "event_time", "score").withWatermark("event_time", lateness)
+READINGS = struct_of("post_id STRING, capture_date STRING, capture_hour INT, score BIGINT, num_comments BIGINT, batch_id BIGINT")
 
 
-def _per_post_state(emit, lateness_seconds: int):
-    """A state function for ``applyInPandasWithState`` keyed by post.
+def _refresh_posts(batch: DataFrame, batch_id: int, build: Callable[[DataFrame], DataFrame], root: str, sink: str) -> None:
+    """Store a micro-batch's hour readings and recompute the posts it touched from all their readings."""
+    log = f"{root}/readings"
+    engagement.hour_readings(batch).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+    readings = batch.sparkSession.read.schema(READINGS).parquet(log).where(F.col("batch_id") <= batch_id)
+    touched = readings.where(F.col("batch_id") == batch_id).select("post_id").distinct()
+    hours = readings.join(touched, "post_id", "left_semi").groupBy("post_id", "capture_date", "capture_hour")
+    merged = hours.agg(F.max(F.struct("score", "num_comments")).alias("r")).select("post_id", "capture_date", "capture_hour", "r.*")
+    batch_log_writer(sink)(touched.join(build(merged), "post_id", "left"), batch_id)
 
-    It merges the batch's readings into the post's hour -> largest score
-    state, keeps the state until the watermark passes the post's last hour
-    plus the lateness limit, and yields ``emit(post_id, hours, scores)``.
-    Everything it needs is defined here, so executors need only numpy and
-    pandas, not this package.
-    """
 
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        parts = []
-        if state.exists:
-            hours, scores = state.get
-            parts.append(pd.DataFrame({"t": list(hours), "score": list(scores)}, dtype="float64"))
-        for pdf in batches:
-            parts.append(pd.DataFrame({"t": pdf["t"].astype("float64"), "score": pdf["score"].astype("float64")}))
-        points = pd.concat(parts, ignore_index=True).groupby("t")["score"].max().sort_index()
-        t = points.index.to_numpy(dtype="int64")
-        state.update((t.tolist(), points.tolist()))
-        state.setTimeoutTimestamp(int(t.max() + lateness_seconds) * 1000)
-        yield emit(key[0], t, points.to_numpy(dtype="float64"))
-
-    return run
-
-
-def post_sessions(stream: DataFrame, gap_hours: int = 3, lateness: str = LATENESS) -> DataFrame:
-    """Each post's capture hours grouped into sessions split by gaps of more than ``gap_hours``.
-
-    State per post is its distinct capture hours with their peak score; each
-    update re-emits all sessions of the post, so late hours that bridge or
-    extend sessions replace the earlier rows in the sink.
+def start_post_query(
+    stream: DataFrame, build: Callable[[DataFrame], DataFrame], root: str, sink: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep a per-post result current: ``build`` maps hour readings to rows with a ``post_id``.
+
+    Hour readings and the stream's checkpoint lie under ``root``.  Whatever hour a file brings and
+    however late, each post it touches is built again from all its readings, so the order of
+    arrival does not matter and nothing expires.  A touched post without rows leaves one row with
+    its id alone, which clears the rows it had.
     """
-    gap = gap_hours * 3600
-
-    def sessions(post_id: str, t, score) -> pd.DataFrame:
-        ids = np.cumsum(np.concatenate([[True], np.diff(t) > gap]))
-        grouped = pd.DataFrame({"t": t, "score": score, "sid": ids}).groupby("sid")
-        return pd.DataFrame(
-            {
-                "post_id": post_id,
-                "session_start": pd.to_datetime(grouped["t"].min(), unit="s"),
-                "session_end": pd.to_datetime(grouped["t"].max() + 3600, unit="s"),
-                "hours": grouped["t"].count().astype("int64"),
-                "peak_score": grouped["score"].max().astype("Int64"),
-            }
-        )
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: _refresh_posts(batch, batch_id, build, root, sink))
+    return _start(writer.option("checkpointLocation", f"{root}/checkpoint"), available_now)
 
-    return _post_points(stream, lateness).groupBy("post_id").applyInPandasWithState(
-        _per_post_state(sessions, LATENESS_SECONDS), SESSIONS, POINTS_STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
 
+def _emit_new(batch: DataFrame, batch_id: int, sink: str) -> None:
+    """Append a micro-batch's observations that no earlier batch has written."""
+    spark = batch.sparkSession
+    rows = processed_posts(batch).withColumn("batch", F.lit(batch_id).cast("long"))
+    if path_exists(spark, sink):
+        days = [r[0] for r in batch.select("capture_date").distinct().collect()]
+        earlier = spark.read.schema(rows.schema).parquet(sink).where(F.col("date").isin(days) & (F.col("batch") < batch_id))
+        first = rows.union(earlier).groupBy(*PROCESSED.fieldNames()).agg(F.min("batch").alias("batch"))
+        rows = first.where(F.col("batch") == batch_id)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(sink)
 
-def score_drop_alerts(stream: DataFrame, min_previous: int = 20, lateness: str = LATENESS) -> DataFrame:
-    """Hour readings whose score fell to half or less of the post's previous captured hour,
-    when that hour's score was at least ``min_previous``.
 
-    Alerts of a post are recomputed from all its readings on every update, so
-    the result does not depend on the order in which files arrive.  A post
-    with no alert emits one row with NULL hour, which clears earlier alerts.
-    """
+def start_dedup_query(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write each distinct observation to ``sink`` once, when it first arrives.
 
-    def alerts(post_id: str, t, score) -> pd.DataFrame:
-        prev = np.concatenate([[np.nan], score[:-1]])
-        hit = (prev >= min_previous) & (score * 2 <= prev)
-        if not hit.any():
-            return pd.DataFrame(
-                {"post_id": [post_id], "capture_date": [None], "capture_hour": [None], "prev_score": [None], "score": [None]}
-            )
-        when = pd.to_datetime(t[hit], unit="s")
-        return pd.DataFrame(
-            {
-                "post_id": post_id,
-                "capture_date": when.strftime("%Y-%m-%d"),
-                "capture_hour": when.hour.astype("int32"),
-                "prev_score": prev[hit].astype("int64"),
-                "score": score[hit].astype("int64"),
-            }
-        )
-
-    return _post_points(stream, lateness).groupBy("post_id").applyInPandasWithState(
-        _per_post_state(alerts, LATENESS_SECONDS), ALERTS, POINTS_STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
+    Repeats share their capture day, so a micro-batch is compared with the stored rows of its own
+    days.  That finds a repeat, and keeps a new row, however late its file is.
+    """
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: _emit_new(batch, batch_id, sink))
+    return _start(writer.option("checkpointLocation", checkpoint), available_now)
 
 
 def start_update_query(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Run an update-mode stream into a batch-log sink (see :mod:`forum_warehouse.streaming.sinks`)."""
-    writer = df.writeStream.outputMode("update").foreachBatch(batch_log_writer(sink)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    writer = df.writeStream.outputMode("update").foreachBatch(batch_log_writer(sink))
+    return _start(writer.option("checkpointLocation", checkpoint), available_now)
 
 
-def start_append_query(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run an append-mode stream into a Parquet file sink with exactly-once commits."""
-    writer = df.writeStream.outputMode("append").format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def _start(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forum_warehouse.plans.ingest import processed_posts
 from forum_warehouse.plans.loads import store_processed
 from forum_warehouse.schemas import CAPTURES, OBSERVATION
+from forum_warehouse.sources.landing import parse_capture_files, stored_posts
 
 BRONZE = T.StructType(
     [
@@ -38,6 +39,21 @@ def capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.json(path)
 
 
+def capture_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw capture rows of capture files as stored: JSON arrays whose keys name day and hour.
+
+    A file that is not a complete array fails the batch, so no file is passed over unseen.
+    """
+    reader = spark.readStream.option("wholetext", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    key = F.regexp_extract(F.input_file_name(), "[^/]+/[^/]+$", 0)
+    parsed = parse_capture_files(reader.text(path).select(key.alias("path"), F.col("value").alias("content")))
+    unreadable = F.raise_error(F.concat(F.lit("unreadable capture file "), F.col("path")))
+    posts = F.when(F.col("posts").isNull(), unreadable).otherwise(F.col("posts"))
+    return stored_posts(parsed.withColumn("posts", posts))
+
+
 def refresh_days(spark: SparkSession, batch: DataFrame, batch_id: int, bronze_root: str, processed_root: str) -> None:
     """Append one micro-batch to bronze and rebuild the capture days it touched."""
     rows = batch.select("source_file", "capture_hour", "data", "capture_date", F.lit(batch_id).cast("long").alias("batch"))

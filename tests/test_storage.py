@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from forum_warehouse.plans import calendar, ingest
-from forum_warehouse.plans.loads import load_logs, store_processed
+from forum_warehouse.plans.loads import UnreadableFiles, load_files, load_logs, require_readable, store_processed
 from forum_warehouse.schemas import CALENDAR, POST_LOGS, PROCESSED, SchemaMismatch, conform
 from forum_warehouse.sources import landing
 from forum_warehouse.sources.parquet import read_table, replace_partition, write_day_partitions
 from forum_warehouse.sources.text_files import UnsupportedFileType, csv_scan, csv_write, stage_load
+from forum_warehouse.streaming.ingest import capture_file_stream, incremental_ingest
 from forum_warehouse.tables import read_input
 
 from .fixtures import golden
@@ -62,11 +65,11 @@ def test_stage_rejects_other_formats_and_missing_columns(spark, tmp_dir):
 
 def test_calendar_csv_round_trip(spark, sf0001, tmp_dir):
     cal = calendar.calendar_dataset(spark, calendar.holiday_table(read_input(spark, sf0001, "holiday_rules")))
-    csv_write(cal, tmp_dir)
+    csv_write(cal, tmp_dir, one_file=True)
     back = csv_scan(spark, tmp_dir, CALENDAR)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in cal.collect())
     header = spark.read.text(tmp_dir).where(F.col("value").startswith("date_utc")).count()
-    assert header == spark.read.text(tmp_dir).select(F.input_file_name()).distinct().count()
+    assert header == 1
 
 
 def test_bad_csv_line_fails_the_load(spark, tmp_dir):
@@ -112,3 +115,54 @@ def test_csv_with_swapped_columns_fails(spark, tmp_dir):
     schema = spark.createDataFrame([], "week int, weekday int").schema
     with pytest.raises(Exception, match="header"):
         csv_scan(spark, f"{tmp_dir}/swapped", schema).collect()
+
+
+def test_a_missing_column_fails_the_load(spark, tmp_dir):
+    processed = ingest.processed_posts(golden(spark))
+    store_processed(processed.where("date = '2022-12-01'"), f"{tmp_dir}/processed")
+    processed.where("date = '2022-12-02'").drop("url", "date").write.parquet(f"{tmp_dir}/processed/date=2022-12-02")
+    for day in ("2022-12-02", None):
+        with pytest.raises(SchemaMismatch, match="url"):
+            load_logs(spark, f"{tmp_dir}/processed", f"{tmp_dir}/logs", day)
+
+
+def _stored(spark, tmp_dir, cut: bool):
+    """Made-up capture files: two hours, one of them stored twice, a whole day, a leftover, a cut-off one."""
+    post = '{"kind": "t3", "data": {"name": "t3_%s", "score": 1, "media": {"oembed": {}}, "edited": false}}'
+    files = {
+        "forum-2022-12-01-3-0a0b0c0d-00.json": f"[{post % 'a'}, {post % 'b'}]",
+        "forum-2022-12-01-4-0a0b0c0d-00.json": f"[{post % 'a'}]",
+        "forum-2022-12-02-0a0b0c0d-00.json": f'[{post % "a"}, {{"data": null}}]',
+        "forum-2022-12-02-5-0a0b0c0d-00.json": "[]",
+        "forum-2022-12-01-3-0a0b0c0d-00.json.tmp": f"[{post % 'x'}]",
+    }
+    if cut:
+        files["forum-2022-12-02-6-0a0b0c0d-00.json"] = f"[{post % 'y'}, {{"
+        files["forum-2022-12-02-7-0a0b0c0d-00.json"] = f"[{post % 'z'}] and more"
+    folder = Path(tmp_dir, "raw-json-logs")
+    folder.mkdir()
+    for name, content in files.items():
+        (folder / name).write_text(content)
+    return spark.createDataFrame([(f"raw-json-logs/{n}", c) for n, c in files.items()], "path string, content string")
+
+
+def test_capture_files_load_by_key_at_once_and_as_a_stream(spark, tmp_dir):
+    load_files(_stored(spark, tmp_dir, cut=False), f"{tmp_dir}/batch", f"{tmp_dir}/files")
+    require_readable(spark, f"{tmp_dir}/files")
+    rows = read_table(spark, f"{tmp_dir}/batch", PROCESSED)
+    want = [("2022-12-01", "t3_a"), ("2022-12-01", "t3_b"), ("2022-12-02", None), ("2022-12-02", "t3_a")]
+    assert sorted(((r.date, r.name) for r in rows.collect()), key=str) == sorted(want, key=str)
+    stream = capture_file_stream(spark, f"{tmp_dir}/raw-json-logs")
+    incremental_ingest(stream, f"{tmp_dir}/bronze", f"{tmp_dir}/stream", f"{tmp_dir}/ckpt").awaitTermination()
+    streamed = read_table(spark, f"{tmp_dir}/stream", PROCESSED)
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, rows.collect()))
+
+
+def test_unreadable_capture_files_are_reported(spark, tmp_dir):
+    load_files(_stored(spark, tmp_dir, cut=True), f"{tmp_dir}/batch", f"{tmp_dir}/files")
+    assert read_table(spark, f"{tmp_dir}/batch", PROCESSED).count() == 4
+    with pytest.raises(UnreadableFiles, match="^2 "):
+        require_readable(spark, f"{tmp_dir}/files")
+    stream = capture_file_stream(spark, f"{tmp_dir}/raw-json-logs")
+    with pytest.raises(Exception, match="unreadable"):
+        incremental_ingest(stream, f"{tmp_dir}/bronze", f"{tmp_dir}/stream", f"{tmp_dir}/ckpt").awaitTermination()
