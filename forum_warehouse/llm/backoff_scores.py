@@ -5,49 +5,76 @@ n-gram.  Each document's distinct n-grams, with their number in it, are joined t
 A pair seen in other documents too scores ``c(v w) / c(v)``; one that no other document has
 backs off to ``0.4 * c(w) / N``.  The counts that a document adds itself are left out, so
 a text is judged by what the rest of the corpus says.
+
+A document's own pairs are counted where its text is read, and read again rather than stored:
+they take far more room than the texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forum_warehouse.llm.shingles import mix64, text_chunks, word_hashes
+from forum_warehouse.operators.relational import broadcast_if_small
 from forum_warehouse.session import IterationStore
 
 BACKOFF = 0.4
+_NEXT = np.uint64(0xD6E8FEB86659FD93)
+
+
+def _own_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's distinct word pairs with their number; a first word follows word 0."""
+    for batch in batches:
+        done = 0
+        for count, data, offsets in text_chunks(batch["_text"]):
+            words, at = word_hashes(data, offsets)
+            for i in range(count):
+                own = words[at[i] : at[i + 1]]
+                before = np.concatenate([np.zeros(1, np.uint64), own[:-1]])[: len(own)]
+                pairs, first, times = np.unique(mix64(before * _NEXT + own), return_index=True, return_counts=True)
+                doc = np.full(len(pairs), batch["doc"][done].as_py(), dtype=np.int64)
+                longs = [doc, pairs.view(np.int64), before[first].view(np.int64), own[first].view(np.int64)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, longs), pa.array(times.astype(np.int32))], ["doc", "vw", "v", "w", "own"])
+                done += 1
 
 
 def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``words``, ``score`` (sum of log scores) and ``per_word``.
 
-    Words are lower-cased and end at ASCII white space; the first word scores as a single word.
-    Words that no other document has count as seen half a time.  Null and empty texts have no
-    words, score 0 and a null ``per_word``.  Rows of equal id and text are one document counted
-    once; an empty table gives no rows.
+    Words are compared with A-Z lower-cased and end at ASCII white space; the first word scores as
+    a single word.  Words that no other document has count as seen half a time.  Null and empty
+    texts have no words, score 0 and a null ``per_word``.  Rows of equal id and text are one document
+    counted once; an empty table gives no rows.
     """
     store = IterationStore(docs.sparkSession, "backoff-scores")
     source = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("doc"), F.col(text).alias("_text"))
-    blank = F.translate(F.lower(F.coalesce("_text", F.lit(""))), "\t\n\x0b\f\r", "     ")
-    words = source.select("doc_id", "doc", F.transform(F.array_remove(F.split(blank, " "), ""), lambda w: F.xxhash64(w)).alias("words"))
-    before = F.concat(F.array(F.lit(0).cast("long")), F.slice("words", F.lit(1), F.greatest(F.size("words") - 1, F.lit(0))))
-    pairs = words.select("doc", F.explode_outer(F.arrays_zip(before.alias("v"), F.col("words").alias("w"))).alias("p"))
-    own = pairs.where("p.w is not null").groupBy("doc", "p.v", "p.w").agg(F.count(F.lit(1)).cast("int").alias("own"))
-    own = store.pin(own)
-
-    pair_counts = own.groupBy("v", "w").agg(F.sum("own").alias("pair"))
-    word_counts = store.pin(own.groupBy("w").agg(F.sum("own").alias("word")))
+    # Of repeated rows, each gives the same pairs with the same counts; ``rows`` takes them back out.
+    repeats = source.groupBy("doc").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    repeats = broadcast_if_small(store.pin(repeats))
+    own = source.select("doc", "_text").mapInArrow(_own_pairs, "doc long, vw long, v long, w long, own int")
+    counted = own.join(repeats, "doc", "left").withColumn("part", F.col("own") / F.coalesce("rows", F.lit(1)))
+
+    word_counts = store.pin(counted.groupBy("w").agg(F.round(F.sum("part")).cast("int").alias("word")))
     total = word_counts.agg(F.sum("word")).first()[0] or 1
-    known = own.join(pair_counts, ["v", "w"]).join(word_counts, "w")
-    known = known.join(word_counts.select(F.col("w").alias("v"), F.col("word").alias("context")), "v", "left")
+    words = broadcast_if_small(word_counts)
+    pair_counts = counted.groupBy("vw").agg(F.round(F.sum("part")).cast("int").alias("pair"))
+    known = own.join(words, "w").join(words.select(F.col("w").alias("v"), F.col("word").alias("context")), "v", "left")
+    known = known.select("doc", "vw", "own", "word", "context").join(pair_counts, "vw")
     seen = (F.col("pair") > F.col("own")) & F.col("context").isNotNull()
     direct = (F.col("pair") - F.col("own")) / F.greatest(F.col("context") - F.col("own"), F.col("pair") - F.col("own"))
     single = F.greatest(F.col("word") - F.col("own"), F.lit(0.5)) / F.lit(float(total))
     score = F.col("own") * F.log(F.when(seen, direct).otherwise(F.lit(BACKOFF) * single))
     sums = known.groupBy("doc").agg(F.sum("own").alias("words"), F.sum(score).alias("score"))
-    result = source.select("doc_id", "doc").distinct().join(sums, "doc", "left").select(
+    rows = F.coalesce("rows", F.lit(1))
+    result = source.select("doc_id", "doc").distinct().join(sums, "doc", "left").join(repeats, "doc", "left").select(
         "doc_id",
-        F.coalesce("words", F.lit(0)).alias("words"),
-        F.coalesce("score", F.lit(0.0)).alias("score"),
+        F.coalesce((F.col("words") / rows).cast("long"), F.lit(0)).alias("words"),
+        F.coalesce(F.col("score") / rows, F.lit(0.0)).alias("score"),
         (F.col("score") / F.col("words")).alias("per_word"),
     )
     result = result.checkpoint(eager=True)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -188,12 +190,27 @@ def test_page_language_fuses_text_markup_and_host(spark):
 
 
 def test_backoff_scores_match_plain_counts(spark):
-    texts = ["a b a b c", "a b", "c d", None, ""]
-    rows = {r.doc_id: r for r in backoff_scores(_docs(spark, texts)).collect()}
-    # "a b" of the second text: "a" alone backs off to no other first word; "b" follows "a" twice elsewhere.
-    assert rows[1].words == 2 and rows[1].score < 0
-    assert rows[1].per_word > rows[2].per_word
-    assert (rows[3].words, rows[3].score, rows[3].per_word) == (0, 0.0, None)
+    rnd = np.random.default_rng(4)
+    texts = ["a b a b c", "a\tB\n", "c d", "alone", None, "", *(_text(rnd, n) for n in (1, 40, 300))]
+    docs = _docs(spark, texts)
+    own = [Counter(zip([None, *words], words)) for words in ((t or "").lower().split() for t in texts)]
+    pairs = sum(own, Counter())
+    words = Counter()
+    for (_, w), n in pairs.items():
+        words[w] += n
+    expected = {}
+    for i, counts in enumerate(own):
+        score = 0.0
+        for (v, w), n in counts.items():
+            others = pairs[v, w] - n
+            if v is not None and others:
+                score += n * math.log(others / max(words[v] - n, others))
+            else:
+                score += n * math.log(0.4 * max(words[w] - n, 0.5) / words.total())
+        expected[i] = (counts.total(), pytest.approx(score), pytest.approx(score / counts.total()) if counts else None)
+    # A repeated row changes nothing.
+    for table in (docs, docs.union(docs.where("doc_id in (0, 8)"))):
+        assert {r.doc_id: (r.words, r.score, r.per_word) for r in backoff_scores(table).collect()} == expected
 
 
 @pytest.mark.parametrize("k", [1, 5, 100])
