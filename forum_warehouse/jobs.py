@@ -24,12 +24,12 @@ from forum_warehouse.plans import (
 from forum_warehouse.plans import warehouse as wh_plans
 from forum_warehouse.plans.loads import load_files, load_logs, store_processed
 from forum_warehouse.plans.transform import sql_transform as run_sql_transform
-from forum_warehouse.schemas import CALENDAR, INPUT_TABLES, POST_LOGS, PROCESSED
+from forum_warehouse.schemas import CALENDAR, CAPTURE_FILES, INPUT_TABLES, POST_LOGS, PROCESSED
 from forum_warehouse.session import new_run_dir
 from forum_warehouse.sources import landing
 from forum_warehouse.sources.parquet import read_table, replace_table
 from forum_warehouse.sources.text_files import csv_write, stage_load
-from forum_warehouse.tables import read_input, register_inputs
+from forum_warehouse.tables import input_path, read_input, register_inputs
 
 # Default country of the holiday list job.
 HOLIDAY_LIST_COUNTRY = "united_state"
@@ -117,7 +117,8 @@ def load_capture_files(spark: SparkSession, source_dir: str) -> DataFrame:
     Files that cannot be read are listed in the run's ``files`` table.
     """
     run = new_run_dir(spark, "capture_files")
-    load_files(read_input(spark, source_dir, "capture_files"), f"{run}/processed", f"{run}/files")
+    files = spark.read.schema(CAPTURE_FILES).parquet(input_path(source_dir, "capture_files"))
+    load_files(files, f"{run}/processed", f"{run}/files")
     return read_table(spark, f"{run}/processed", PROCESSED)
 
 
@@ -426,6 +427,11 @@ def post_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
     return engagement.post_velocity(_captures(spark, source_dir))
 
 
+def creator_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each day's creators who post again in the same community within a week."""
+    return engagement.creator_retention(_captures(spark, source_dir))
+
+
 def creator_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Creators ranked by the total final score of their posts."""
     return engagement.creator_leaderboard(_captures(spark, source_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forum_warehouse.functions.columns import (
     epoch_seconds_rounded,
+    epoch_to_date,
     fill_unknown_creator,
     hour_start_epoch,
     iso_weekday_from_epoch,
@@ -261,6 +262,32 @@ def creator_leaderboard(captures: DataFrame) -> DataFrame:
     )
 
 
+def creator_retention(captures: DataFrame, days: int = 7) -> DataFrame:
+    """Per day and community, the creators who posted and those who post there again within ``days``.
+
+    A post's day is the UTC day of its smallest creation time.  ``complete`` tells whether the
+    captures span the day and all days in which its creators could return.
+    """
+    rows = captures.where(F.col("data.name").isNotNull()).select(
+        F.col("data.name").alias("name"),
+        F.col("data.created_utc").alias("created_utc"),
+        F.col("data.subreddit_id").alias("subreddit_id"),
+        F.col("data.author_fullname").alias("creator"),
+    )
+    posted = rows.groupBy("name").agg(epoch_to_date(F.min("created_utc")).alias("day")).where(F.col("day").isNotNull())
+    made = rows.where((F.col("creator") != "") & F.col("subreddit_id").isNotNull()).select("name", "subreddit_id", "creator")
+    active = made.distinct().join(posted, "name").select("day", "subreddit_id", "creator").distinct()
+    following = F.lead("day").over(Window.partitionBy("subreddit_id", "creator").orderBy("day"))
+    returned = active.withColumn("returned", F.datediff(following, "day") <= days)
+    first, last = captures.agg(F.min("capture_date"), F.max("capture_date")).first()
+    spanned = (F.col("day") >= F.to_date(F.lit(first))) & (F.date_add("day", days) <= F.to_date(F.lit(last)))
+    return (
+        returned.groupBy("day", "subreddit_id")
+        .agg(F.count(F.lit(1)).alias("creators"), F.count_if("returned").alias("retained"))
+        .withColumns({"share": F.col("retained") / F.col("creators"), "complete": spanned})
+    )
+
+
 def domain_share(captures: DataFrame) -> DataFrame:
     """Share of each community's posts linking to each domain, ranked within the community."""
     final = final_readings(captures)

@@ -304,3 +304,22 @@ scored AS (
 SELECT subreddit_id, CAST(rank AS INTEGER) AS rank, other_id, similarity FROM (
   SELECT *, row_number() OVER (PARTITION BY subreddit_id ORDER BY similarity DESC, other_id ASC) AS rank FROM scored
 ) WHERE rank <= 5"""
+
+CREATOR_RETENTION_SQL = """WITH posts AS (
+  SELECT data.name AS name, CAST(make_timestamp(CAST(round_even(min(data.created_utc), 0) AS BIGINT) * 1000000) AS DATE) AS day
+  FROM post_captures WHERE data.name IS NOT NULL GROUP BY 1 HAVING min(data.created_utc) IS NOT NULL
+),
+active AS (
+  SELECT DISTINCT day, data.subreddit_id AS subreddit_id, data.author_fullname AS creator
+  FROM post_captures JOIN posts ON data.name = posts.name
+  WHERE data.author_fullname <> '' AND data.subreddit_id IS NOT NULL
+),
+span AS (SELECT CAST(min(capture_date) AS DATE) AS first, CAST(max(capture_date) AS DATE) AS last FROM post_captures),
+marked AS (
+  SELECT *, EXISTS (SELECT 1 FROM active b WHERE b.subreddit_id = a.subreddit_id AND b.creator = a.creator
+    AND b.day > a.day AND b.day <= a.day + 7) AS returned
+  FROM active a
+)
+SELECT day, subreddit_id, count(*) AS creators, count(*) FILTER (returned) AS retained,
+  count(*) FILTER (returned) / count(*) AS share, day >= any_value(first) AND day + 7 <= any_value(last) AS complete
+FROM marked, span GROUP BY day, subreddit_id"""

@@ -144,7 +144,6 @@ INPUT_TABLES = {
     "post_captures": CAPTURES,
     "listing_responses": LISTING_RESPONSES,
     "landing_files": LANDING_FILES,
-    "capture_files": CAPTURE_FILES,
     "watch_list": WATCH_LIST,
     "holiday_rules": HOLIDAY_RULES,
     "quality_checks": QUALITY_CHECKS,

@@ -47,6 +47,7 @@ CASES = {
     "post_score_trajectory": (jobs.post_score_trajectory, engagement_sql.POST_SCORE_TRAJECTORY_SQL),
     "post_velocity": (jobs.post_velocity, engagement_sql.POST_VELOCITY_SQL),
     "creator_leaderboard": (jobs.creator_leaderboard, engagement_sql.CREATOR_LEADERBOARD_SQL),
+    "creator_retention": (jobs.creator_retention, engagement_sql.CREATOR_RETENTION_SQL),
     "domain_share": (jobs.domain_share, engagement_sql.DOMAIN_SHARE_SQL),
     "community_content_mix": (jobs.community_content_mix, engagement_sql.COMMUNITY_CONTENT_MIX_SQL),
     "weekday_hour_activity": (jobs.weekday_hour_activity, engagement_sql.WEEKDAY_HOUR_ACTIVITY_SQL),
