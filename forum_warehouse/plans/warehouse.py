@@ -14,6 +14,7 @@ by running the same day again.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -68,6 +69,13 @@ _SNAPSHOTS = {
 }
 
 
+_log = logging.getLogger(__name__)
+
+
+class RunFailed(RuntimeError):
+    """A stage of a daily run failed."""
+
+
 class MissingDay(RuntimeError):
     """The post log has no row for the requested run day."""
 
@@ -143,17 +151,29 @@ def build_warehouse_day(wh: Warehouse, ds: str) -> DataFrame:
     return wh.spark.createDataFrame(rows, WAREHOUSE_REPORT)
 
 
+def missing_days(wh: Warehouse, start: str, end: str) -> list[str]:
+    """The days from ``start`` to ``end`` without a row in the post log."""
+    span = wh.spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("day"))
+    logged = wh.read("post_logs").where(F.col("snapshot_date").between(start, end)).select("snapshot_date").distinct()
+    days = span.select(F.date_format("day", "yyyy-MM-dd").alias("snapshot_date")).join(logged, "snapshot_date", "left_anti")
+    return sorted(r[0] for r in days.collect())
+
+
 def backfill(wh: Warehouse, start: str, end: str) -> DataFrame:
     """Build snapshots and facts for every day from ``start`` to ``end`` at once.
 
     The result equals running :func:`build_warehouse_day` for each day in
     order: each history table gets one partitioned write replacing the days
-    present, and the dimensions are rebuilt once, as of ``end``.  Returns row
-    counts per table and day, and per dimension.
+    present, and the dimensions are rebuilt once, as of ``end``.  Before anything
+    is written, days without logs are reported to the log and left out; a range
+    without any logs fails.  Returns row counts per table and day, and per dimension.
     """
     logs = wh.read("post_logs").where(F.col("snapshot_date").between(start, end))
     if not logs.limit(1).take(1):
         raise MissingDay(f"post_logs has no rows between {start} and {end}")
+    missing = missing_days(wh, start, end)
+    if missing:
+        _log.warning("no post logs for %s; left out of the backfill", ", ".join(missing))
     logs = logs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for snap, (build, _, _) in _SNAPSHOTS.items():
@@ -234,6 +254,13 @@ def daily_run(wh: Warehouse, captures: DataFrame, landing_files: DataFrame, ds:
     return spark.createDataFrame(report, STAGE_REPORT)
 
 
+def require_completed(report: DataFrame) -> None:
+    """Fail if a stage in the report of :func:`daily_run` failed, so that a scheduler sees it."""
+    failed = [r.stage for r in report.where(F.col("status") == "failed").collect()]
+    if failed:
+        raise RunFailed(f"failed stages: {', '.join(failed)}")
+
+
 def load_history(wh: Warehouse, captures: DataFrame) -> None:
     """Process and load every capture day into the processed table and post log."""
     store_processed(processed_posts(captures), wh.path("processed"))

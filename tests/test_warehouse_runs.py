@@ -103,3 +103,18 @@ def test_upsert_in_day_order_equals_full_rebuild(spark, sf0001, tmp_dir):
     assert upserted == full
     wh.upsert_creators_dim(w, previous, _days(caps)[-2])
     assert _rows(wh.read_creators_version(w, previous)) == upserted
+
+
+def test_backfill_reports_days_without_logs(spark, tmp_dir, caplog):
+    w = wh.Warehouse(spark, tmp_dir)
+    wh.load_history(w, golden(spark))
+    counts = wh.backfill(w, "2022-11-30", "2022-12-02")
+    assert "2022-11-30" in caplog.text and "2022-12-01" not in caplog.text
+    assert {r.day for r in counts.collect()} == {None, "2022-12-01", "2022-12-02"}
+
+
+def test_a_failed_stage_fails_the_run(spark):
+    done = spark.createDataFrame([("file_check", "ok", 1)], wh.STAGE_REPORT)
+    wh.require_completed(done)
+    with pytest.raises(wh.RunFailed, match="file_check"):
+        wh.require_completed(spark.createDataFrame([("file_check", "failed", 0), ("process", "skipped", None)], wh.STAGE_REPORT))
