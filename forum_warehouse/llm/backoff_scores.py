@@ -3,8 +3,9 @@
 Counts of words and word pairs over the whole corpus are tables partitioned by the hash of the
 n-gram.  Each document's distinct n-grams, with their number in it, are joined to them.
 A pair seen in other documents too scores ``c(v w) / c(v)``; one that no other document has
-backs off to ``0.4 * c(w) / N``.  The counts that a document adds itself are left out, so
-a text is judged by what the rest of the corpus says.
+backs off to ``0.4 * c(w) / N``, with ``N`` the words of the whole corpus.  What a document
+adds itself to the counts of a pair and of its two words is left out, so a text is judged by
+what the rest of the corpus says.
 
 A document's own pairs are counted where its text is read, and read again rather than stored:
 they take far more room than the texts.
@@ -28,7 +29,7 @@ _NEXT = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _own_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct word pairs with their number; a first word follows word 0."""
+    """Each document's distinct word pairs with their number and that of both words; a first word follows word 0."""
     for batch in batches:
         done = 0
         for count, data, offsets in text_chunks(batch["_text"]):
@@ -37,9 +38,13 @@ def _own_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = words[at[i] : at[i + 1]]
                 before = np.concatenate([np.zeros(1, np.uint64), own[:-1]])[: len(own)]
                 pairs, first, times = np.unique(mix64(before * _NEXT + own), return_index=True, return_counts=True)
+                _, which, number = np.unique(own, return_inverse=True, return_counts=True)
+                own_w = number[which]
+                own_v = np.concatenate([np.zeros(1, np.int64), own_w[:-1]])[: len(own)]
                 doc = np.full(len(pairs), batch["doc"][done].as_py(), dtype=np.int64)
                 longs = [doc, pairs.view(np.int64), before[first].view(np.int64), own[first].view(np.int64)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, longs), pa.array(times.astype(np.int32))], ["doc", "vw", "v", "w", "own"])
+                counts = [n.astype(np.int32) for n in (times, own_v[first], own_w[first])]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in longs + counts], ["doc", "vw", "v", "w", "own", "own_v", "own_w"])
                 done += 1
 
 
@@ -56,7 +61,7 @@ def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # Of repeated rows, each gives the same pairs with the same counts; ``rows`` takes them back out.
     repeats = source.groupBy("doc").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
     repeats = broadcast_if_small(store.pin(repeats))
-    own = source.select("doc", "_text").mapInArrow(_own_pairs, "doc long, vw long, v long, w long, own int")
+    own = source.select("doc", "_text").mapInArrow(_own_pairs, "doc long, vw long, v long, w long, own int, own_v int, own_w int")
     counted = own.join(repeats, "doc", "left").withColumn("part", F.col("own") / F.coalesce("rows", F.lit(1)))
 
     word_counts = store.pin(counted.groupBy("w").agg(F.round(F.sum("part")).cast("int").alias("word")))
@@ -64,10 +69,11 @@ def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     words = broadcast_if_small(word_counts)
     pair_counts = counted.groupBy("vw").agg(F.round(F.sum("part")).cast("int").alias("pair"))
     known = own.join(words, "w").join(words.select(F.col("w").alias("v"), F.col("word").alias("context")), "v", "left")
-    known = known.select("doc", "vw", "own", "word", "context").join(pair_counts, "vw")
+    others = (F.col("word") - F.col("own_w")).alias("word"), (F.col("context") - F.col("own_v")).alias("context")
+    known = known.select("doc", "vw", "own", *others).join(pair_counts, "vw")
     seen = (F.col("pair") > F.col("own")) & F.col("context").isNotNull()
-    direct = (F.col("pair") - F.col("own")) / F.greatest(F.col("context") - F.col("own"), F.col("pair") - F.col("own"))
-    single = F.greatest(F.col("word") - F.col("own"), F.lit(0.5)) / F.lit(float(total))
+    direct = (F.col("pair") - F.col("own")) / F.greatest(F.col("context"), F.col("pair") - F.col("own"))
+    single = F.greatest(F.col("word"), F.lit(0.5)) / F.lit(float(total))
     score = F.col("own") * F.log(F.when(seen, direct).otherwise(F.lit(BACKOFF) * single))
     sums = known.groupBy("doc").agg(F.sum("own").alias("words"), F.sum(score).alias("score"))
     rows = F.coalesce("rows", F.lit(1))

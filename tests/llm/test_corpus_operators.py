@@ -191,7 +191,9 @@ def test_page_language_fuses_text_markup_and_host(spark):
 
 def test_backoff_scores_match_plain_counts(spark):
     rnd = np.random.default_rng(4)
-    texts = ["a b a b c", "a\tB\n", "c d", "alone", None, "", *(_text(rnd, n) for n in (1, 40, 300))]
+    # "only" stands in one text, after ten different words.
+    lonely = " only ".join(WORDS[:10]) + " only"
+    texts = ["a b a b c", "a\tB\n", "c d", "alone", None, "", *(_text(rnd, n) for n in (1, 40, 300)), lonely]
     docs = _docs(spark, texts)
     own = [Counter(zip([None, *words], words)) for words in ((t or "").lower().split() for t in texts)]
     pairs = sum(own, Counter())
@@ -201,12 +203,13 @@ def test_backoff_scores_match_plain_counts(spark):
     expected = {}
     for i, counts in enumerate(own):
         score = 0.0
+        inside = Counter((texts[i] or "").lower().split())
         for (v, w), n in counts.items():
             others = pairs[v, w] - n
             if v is not None and others:
-                score += n * math.log(others / max(words[v] - n, others))
+                score += n * math.log(others / (words[v] - inside[v]))
             else:
-                score += n * math.log(0.4 * max(words[w] - n, 0.5) / words.total())
+                score += n * math.log(0.4 * max(words[w] - inside[w], 0.5) / words.total())
         expected[i] = (counts.total(), pytest.approx(score), pytest.approx(score / counts.total()) if counts else None)
     # A repeated row changes nothing.
     for table in (docs, docs.union(docs.where("doc_id in (0, 8)"))):
