@@ -40,6 +40,13 @@ _ALPHABETS = [
 
 _IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 _ALL_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
+# Blanks and quotes may stand around the sign.  The first two conditions only spare other words the last, slow one.
+_ASSIGNED = (
+    r"(?<=[=\s\"'])(?<![^\s=]\s[\"']?)(?<==\s{0,99}[\"']?)"
+    r"(?<=(?i:password|passwd|pwd|secret|token|api_key|apikey|key)[\"']?\s{0,99}=\s{0,99}[\"']?)"
+    r"(?:(?<=\")[^\"]{6,}(?=\")|(?<=')[^']{6,}(?=')|[^\s\"'&,;]{6,})"
+)
+_TOKEN = "[0-9A-Fa-f]{32,64}"
 _DATA = "|".join(
     [
         r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",  # phone, international
@@ -49,8 +56,8 @@ _DATA = "|".join(
         r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",  # social security number
         r"(?<![^\s\"'<>()\[\],;:=|])[^\s\"'<>()\[\],;:=|@]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",  # e-mail
         r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])",  # access key
-        r"(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])",  # token
-        r"(?<==)(?<=(?:password|passwd|pwd|secret|token|api_key|apikey|key)=)[^\s\"'&,;]{6,}",  # assigned secret
+        rf"(?<![0-9A-Za-z]){_TOKEN}(?![0-9A-Za-z])",
+        _ASSIGNED,
     ]
 )
 _PERSON = rf"(?<!\p{{L}})(?:{'|'.join(_ALL_NAMES)})(?!\p{{L}})(?: \p{{Lu}}\p{{Ll}}+(?!\p{{L}}))?"
@@ -74,7 +81,9 @@ def _redrawn(text: Column, draws: Column, is_hex: Column) -> Column:
     def other(char: Column, i: Column) -> Column:
         # A second pass over the 64 draws shifts them, so long entities do not repeat.
         draw = F.get(draws, i % 64) + F.floor(i / 64).cast("int") * F.get(draws, (i + 7) % 64)
-        found = F.when(is_hex & F.lit("abcdef").contains(char), F.substring(F.lit("abcdef"), draw % 6 + 1, F.lit(1)))
+        found = F.when(F.lit(False), char)
+        for letters in ("abcdef", "ABCDEF"):
+            found = found.when(is_hex & F.lit(letters).contains(char), F.substring(F.lit(letters), draw % 6 + 1, F.lit(1)))
         for alphabet in _ALPHABETS:
             pick = F.substring(F.lit(alphabet), draw % len(alphabet) + 1, F.lit(1))
             found = found.when(F.lit(alphabet).contains(char), pick)
@@ -105,7 +114,7 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
 
 def _replacement(entity: Column, draws: Column) -> Column:
     start = F.regexp_extract(entity, _START, 0)
-    rest = _redrawn(entity.substr(F.length(start) + 1, F.length(entity)), draws, entity.rlike("^[0-9a-f]{32,64}$"))
+    rest = _redrawn(entity.substr(F.length(start) + 1, F.length(entity)), draws, entity.rlike(f"^{_TOKEN}$"))
     # A given name becomes another of its own list.
     others = {name: [n for n in names if n != name] for names in GIVEN_NAMES.values() for name in names}
     lists = F.create_map(*[c for name, own in others.items() for c in (F.lit(name), F.array(*map(F.lit, own)))])

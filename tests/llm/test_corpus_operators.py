@@ -112,6 +112,18 @@ def test_surrogates_keep_type_distinctness_and_mentions(spark):
     assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
 
 
+def test_secrets_are_replaced_however_they_are_written(spark):
+    # All secrets here are invented.
+    token = "9233A8EC51B07D46" * 2
+    forms = ['TOKEN = "{}"', "token={}", "see {} there", "Api_Key  =  '{}'", "'secret' ={}", "DB_PASSWORD" + " " * 20 + "= {}"]
+    texts = [form.format(token) for form in forms] + ['Password = "correct horse, battery"', "pwd = hunter2x; next = lesson"]
+    new = [r.text for r in with_surrogates(_docs(spark, texts), "key").orderBy("doc_id").collect()]
+    changed = re.search("[0-9A-F]{32}", new[0])[0]
+    assert changed != token and new[:6] == [form.format(changed) for form in forms]
+    assert re.fullmatch('Password = "[a-z]{7} [a-z]{5}, [a-z]{7}"', new[6]) and not re.search("correct|horse|battery", new[6])
+    assert re.fullmatch(r"pwd = [a-z]{6}\d[a-z]; next = lesson", new[7]) and "hunter2x" not in new[7]
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     # Two-letter families leave few surrogates, so many of these invented people clash at first.
     people = [f"Ελένη {a}{b}" for a in "ΑΒΓΔΕΖΗΘ" for b in "αβγδεζηθικλμνξοπρστυ"]
