@@ -6,6 +6,11 @@ its own kind: digits stay digits, letters keep script and case, separators stay.
 keep a valid check digit, addresses of machines stay in range, and given names become names of
 the same gender and script.
 
+Persons are found by their given name, which a name table must hold; all capitalised words that
+follow it, after a blank or a hyphen, count as family names.  Not found are given names that the
+table lacks, those in capitals only or in scripts without capitals, family names alone or before
+the given name, and what follows an initial or a small word (``de``, ``van``).
+
 Two entities may draw one surrogate, and a surrogate may be someone's real data.  So the distinct
 entities of all documents are checked in grouped aggregates, and the few that clash draw again
 until none do (distinctness).
@@ -16,10 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forum_warehouse.llm.given_names import common_names
 from forum_warehouse.operators.relational import broadcast_if_small
 from forum_warehouse.session import IterationStore
 
-# Common given names by gender and script.
+# Given names that surrogates are drawn from, by gender and script.
 GIVEN_NAMES = {
     ("female", "latin"): ["Anna", "Carmen", "Claire", "Emma", "Ingrid", "Julia", "Laura", "Maria", "Sarah", "Sophie"],
     ("male", "latin"): ["Carlos", "David", "Hans", "James", "John", "Michael", "Peter", "Pierre", "Robert", "Thomas"],
@@ -39,7 +45,6 @@ _ALPHABETS = [
 ]
 
 _IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-_ALL_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 # Blanks and quotes may stand around the sign.  The first two conditions only spare other words the last, slow one.
 _ASSIGNED = (
     r"(?<=[=\s\"'])(?<![^\s=]\s[\"']?)(?<==\s{0,99}[\"']?)"
@@ -60,12 +65,12 @@ _DATA = "|".join(
         _ASSIGNED,
     ]
 )
-_PERSON = rf"(?<!\p{{L}})(?:{'|'.join(_ALL_NAMES)})(?!\p{{L}})(?: \p{{Lu}}\p{{Ll}}+(?!\p{{L}}))?"
-PATTERN = f"{_DATA}|{_PERSON}"
+_GIVEN = r"\p{Lu}[\p{L}\p{M}]++"
+_FAMILY = r"(?:[ -]\p{Lu}['’]?[\p{L}\p{M}]++)*+"
 # Every kind but persons has one of these characters, so most lines need no closer look.
 _HINT = "[0-9@=]"
 # Country codes, key prefixes and a card's first digit say what an entity is, not whose.
-_START = rf"^(?:\+\d{{1,3}}(?=[ (.-])|AKIA|\d(?=(?:[ -]?\d){{12,18}}$)|(?:{'|'.join(_ALL_NAMES)})(?!\p{{L}}))"
+_START = rf"^(?:\+\d{{1,3}}(?=[ (.-])|AKIA|\d(?=(?:[ -]?\d){{12,18}}$))"
 
 
 def _draws(entity: Column, attempt: Column, key: str) -> Column:
@@ -105,20 +110,20 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(number.substr(F.lit(1), F.length(number) - 1), F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def surrogate(entity: Column, attempt: Column, key: str) -> Column:
-    """The replacement of one entity."""
+def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column:
+    """The replacement of one entity; ``kind`` is a person's gender and script, else null."""
     # The draws are the one element of an array so that they are computed once.
     draws = F.array(_draws(entity, attempt, key))
-    return F.get(F.transform(draws, lambda drawn: _replacement(entity, drawn)), F.lit(0))
+    return F.get(F.transform(draws, lambda drawn: _replacement(entity, kind, drawn)), F.lit(0))
 
 
-def _replacement(entity: Column, draws: Column) -> Column:
-    start = F.regexp_extract(entity, _START, 0)
+def _replacement(entity: Column, kind: Column, draws: Column) -> Column:
+    start = F.when(kind.isNotNull(), F.regexp_extract(entity, f"^{_GIVEN}", 0)).otherwise(F.regexp_extract(entity, _START, 0))
     rest = _redrawn(entity.substr(F.length(start) + 1, F.length(entity)), draws, entity.rlike(f"^{_TOKEN}$"))
-    # A given name becomes another of its own list.
-    others = {name: [n for n in names if n != name] for names in GIVEN_NAMES.values() for name in names}
-    lists = F.create_map(*[c for name, own in others.items() for c in (F.lit(name), F.array(*map(F.lit, own)))])
-    drawn = F.transform(F.array(F.try_element_at(lists, start)), lambda own: F.get(own, F.get(draws, F.lit(63)) % F.size(own)))
+    # A given name becomes another of its gender and script.
+    lists = F.create_map(*[c for own, names in GIVEN_NAMES.items() for c in (F.lit(" ".join(own)), F.array(*map(F.lit, names)))])
+    others = F.array(F.array_remove(F.try_element_at(lists, kind), start))
+    drawn = F.transform(others, lambda own: F.get(own, F.get(draws, F.lit(63)) % F.size(own)))
     address = F.concat_ws(".", *[(F.get(draws, F.lit(i)) % 254 + 1).cast("string") for i in range(4)])
     return (
         F.when(entity.rlike(rf"^(?:{_IP})$"), address)
@@ -127,19 +132,44 @@ def _replacement(entity: Column, draws: Column) -> Column:
     )
 
 
+def _with_names(docs: DataFrame, text: str, names: DataFrame) -> DataFrame:
+    """The documents with ``__names``: the given names in each text with gender and script, null if none."""
+    kinds = [" ".join(own) for own in GIVEN_NAMES]
+    first = F.regexp_extract("name", f"^{_GIVEN}", 0).alias("name")
+    names = names.select(first, F.concat_ws(" ", "gender", "script").alias("kind")).where(F.col("name") != "")
+    if unknown := names.where(~F.col("kind").isin(kinds)).first():
+        raise ValueError(f"no surrogates for names like {unknown.name} ({unknown.kind}); known are: {', '.join(kinds)}")
+    names = names.groupBy("name").agg(F.min("kind").alias("kind"))
+    keyed = docs.withColumn("__text", F.xxhash64(text))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?<!\p{{L}}){_GIVEN}"), F.lit(0)))
+    found = keyed.select("__text", F.explode(words).alias("name")).join(broadcast_if_small(names), "name").groupBy("__text")
+    found = found.agg(F.map_from_entries(F.collect_set(F.struct("name", "kind"))).alias("__names")).checkpoint(eager=True)
+    return keyed.join(broadcast_if_small(found), "__text", "left")
+
+
+def _pattern() -> Column:
+    """What to look for in a text: persons only by the given names that it holds."""
+    names = F.array_join(F.map_keys("__names"), "|")
+    people = F.concat(F.lit(rf"{_DATA}|(?<!\p{{L}})(?:"), names, F.lit(rf")(?![\p{{L}}\p{{M}}]){_FAMILY}"))
+    return F.coalesce(people, F.lit(_DATA))
+
+
+def _kind(entity: Column) -> Column:
+    """Gender and script of a person; null for other entities."""
+    given = F.when(entity.rlike(f"^{_GIVEN}{_FAMILY}$"), F.regexp_extract(entity, f"^{_GIVEN}", 0))
+    return F.try_element_at(F.col("__names"), given)
+
+
 def _found_by_line(text: Column) -> Column:
     """The entities of each line of a text; null if there can be none."""
-    named = F.lit(False)
-    for name in _ALL_NAMES:
-        named = named | text.contains(name)
     lines = F.split(text, "\n", -1)
 
     def in_line(line: Column) -> Column:
         extracted = F.regexp_extract_all(line, F.lit(_DATA), F.lit(0))
         return F.when(line.rlike(_HINT), extracted).otherwise(F.array().cast("array<string>"))
 
-    people = F.transform(lines, lambda line: F.regexp_extract_all(line, F.lit(PATTERN), F.lit(0)))
-    return F.when(named, people).when(text.rlike(_HINT), F.transform(lines, in_line))
+    people = F.transform(lines, lambda line: F.regexp_extract_all(line, _pattern(), F.lit(0)))
+    return F.when(F.col("__names").isNotNull(), people).when(text.rlike(_HINT), F.transform(lines, in_line))
 
 
 def _entities(text: Column) -> Column:
@@ -147,10 +177,11 @@ def _entities(text: Column) -> Column:
 
 
 def _redraws(store: IterationStore, entities: DataFrame, key: str) -> DataFrame:
-    """(entity, attempt) of the entities whose first surrogate clashes, at their first free attempt."""
+    """(entity, attempt) of the entities (entity, kind) whose first surrogate clashes, at their first free attempt."""
     drawn = entities.withColumn("attempt", F.lit(0))
     while True:
-        drawn = store.pin(drawn.select("entity", "attempt", surrogate(F.col("entity"), F.col("attempt"), key).alias("new")))
+        new = surrogate(F.col("entity"), F.col("kind"), F.col("attempt"), key).alias("new")
+        drawn = store.pin(drawn.select("entity", "kind", "attempt", new))
         # Of the entities that draw one surrogate the first keeps it, unless it is real data.
         claims = drawn.select(F.col("new").alias("name"), "entity", F.lit(False).alias("real")).union(
             drawn.select(F.col("entity").alias("name"), F.lit(None).cast("string"), F.lit(True))
@@ -161,40 +192,42 @@ def _redraws(store: IterationStore, entities: DataFrame, key: str) -> DataFrame:
             return drawn.where(F.col("attempt") > 0).select("entity", "attempt")
         again = F.col("real") | (F.col("entity") != F.col("owner"))
         drawn = drawn.join(clashing, F.col("new") == F.col("name"), "left").select(
-            "entity", (F.col("attempt") + F.coalesce(again, F.lit(False)).cast("int")).alias("attempt")
+            "entity", "kind", (F.col("attempt") + F.coalesce(again, F.lit(False)).cast("int")).alias("attempt")
         )
 
 
-def with_surrogates(docs: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
+def with_surrogates(
+    docs: DataFrame, key: str, text: str = "text", count: str | None = None, names: DataFrame | None = None
+) -> DataFrame:
     """The documents with personal data in ``text`` replaced; other columns and rows are unchanged.
 
     ``count`` names a column to add with the number of replacements.  ``key`` decides the
-    surrogates: keep it secret, and the same for corpora that must agree.  Null texts stay null
+    surrogates: keep it secret, and the same for corpora that must agree.  ``names`` is the table of
+    given names by which persons are found (``name``, ``gender``, ``script``), by default some hundred
+    common ones; of a double name the first part counts.  Null texts stay null
     (with no replacements), as do texts without personal data.  Equal texts become equal texts, so
     repeated rows stay so.  An empty table gives an empty one.
     """
     store = IterationStore(docs.sparkSession, "surrogates")
-    found = docs.select(F.explode_outer(_entities(F.col(text))).alias("entity"))
-    redraws = store.pin(_redraws(store, store.pin(found.where(F.col("entity").isNotNull()).distinct()), key))
-    source, attempts = docs, None
+    source, attempts = _with_names(docs, text, common_names(docs.sparkSession) if names is None else names), None
+    found = source.select("__names", F.explode(_entities(F.col(text))).alias("entity")).select("entity", _kind(F.col("entity")).alias("kind"))
+    redraws = store.pin(_redraws(store, store.pin(found.distinct()), key))
     if redraws.take(1):
-        mentions = docs.select(F.xxhash64(text).alias("__text"), F.explode_outer(_entities(F.col(text))).alias("entity"))
+        mentions = source.select("__text", F.explode(_entities(F.col(text))).alias("entity"))
         clashes = mentions.join(broadcast_if_small(redraws), "entity").groupBy("__text")
         clashes = clashes.agg(F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("__attempts"))
         clashes = broadcast_if_small(clashes.checkpoint(eager=True))
-        source = docs.withColumn("__text", F.xxhash64(text)).join(clashes, "__text", "left").drop("__text")
+        source = source.join(clashes, "__text", "left")
         attempts = F.col("__attempts")
     store.close()
 
     def replaced(entity: Column) -> Column:
         attempt = F.lit(0) if attempts is None else F.coalesce(F.try_element_at(attempts, entity), F.lit(0))
-        return surrogate(entity, attempt, key)
+        return surrogate(entity, _kind(entity), attempt, key)
 
     def changed(line: Column, found: Column) -> Column:
-        # Persons are only looked for in texts with a known name, and found in all such lines.
-        pattern = F.when(line.rlike(_PERSON), F.lit(PATTERN)).otherwise(F.lit(_DATA))
         pieces = F.zip_with(
-            F.split(line, pattern, -1), F.transform(found, replaced), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))
+            F.split(line, _pattern(), -1), F.transform(found, replaced), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))
         )
         return F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(line)
 

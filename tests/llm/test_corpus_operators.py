@@ -124,6 +124,20 @@ def test_secrets_are_replaced_however_they_are_written(spark):
     assert re.fullmatch(r"pwd = [a-z]{6}\d[a-z]; next = lesson", new[7]) and "hunter2x" not in new[7]
 
 
+def test_persons_are_found_by_the_name_table_with_all_family_names(spark):
+    # All persons here are invented.
+    people = ["Olivia Brown", "Carmen Ruiz Ortega", "Peter Lang-Moser", "Jean-Luc O'Neill", "Zebedia McTest"]
+    docs = _docs(spark, [f"so {p}'s letter" for p in people])
+    new = [r.text for r in with_surrogates(docs, "key").orderBy("doc_id").collect()]
+    for person, text in zip(people[:4], new):
+        assert text.startswith("so ") and text.endswith("'s letter")
+        assert not any(part in text for part in re.split("[ -]", person))
+    assert new[4] == "so Zebedia McTest's letter"
+    names = spark.createDataFrame([("Zebedia", "female", "latin")], "name string, gender string, script string")
+    found = [r.n_found for r in with_surrogates(docs, "key", count="n_found", names=names).orderBy("doc_id").collect()]
+    assert found == [0, 0, 0, 0, 1]
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     # Two-letter families leave few surrogates, so many of these invented people clash at first.
     people = [f"Ελένη {a}{b}" for a in "ΑΒΓΔΕΖΗΘ" for b in "αβγδεζηθικλμνξοπρστυ"]
