@@ -7,9 +7,10 @@
    and the largest class of the band, never with all, and the links found give
    components.  What a band then still holds apart is compared across components,
    inside the join condition, so only promising pairs become rows.
-4. Candidates pass if the similarity estimated from the packed signatures, corrected
-   for low bits that agree by chance, comes near the threshold; a link counts
-   only if the full shingle sets confirm it.
+4. Candidates pass if their sizes and parity sketches leave room for a link and, for
+   large sets, the similarity estimated from the packed signatures, corrected for low
+   bits that agree by chance, comes near the threshold; a link counts only if the full
+   shingle sets confirm it.
 
 A pair at the threshold of 0.8 shares no band with a chance of 3 in a million.
 """
@@ -34,8 +35,11 @@ MINIMA, BANDS, BAND_ROWS = 128, 24, 4
 _PLANES = [f"p{i}" for i in range(MINIMA * 2 // 64)]
 # Parity sketch of a shingle set, in longs.
 _PARITY = [f"q{i}" for i in range(16)]
-# How far the estimate may fall below the threshold: over four standard deviations at 0.8.
-ESTIMATE_MARGIN = 0.2
+# Two sets with fewer shingles in all are not estimated: their low bits may never agree by chance,
+# and the parity sketches, not yet full, tell them apart as well.
+ESTIMATED_SHINGLES = 2000
+# How far the estimate may fall below the threshold, in standard deviations.
+ESTIMATE_DEVIATIONS = 6
 
 _RANDOM = np.random.default_rng(20)
 _XOR = _RANDOM.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
@@ -144,10 +148,12 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     exceed the symmetric difference: this part of the test rules out no true link.
     """
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    apart = 0.75 * (1 - percent / 100)
+    margin = ESTIMATE_DEVIATIONS * (apart * (1 - apart) / MINIMA) ** 0.5 / 0.75
     differ = sum(F.bit_count(F.col(f"{a}.{q}").bitwiseXOR(F.col(f"{b}.{q}"))) for q in _PARITY)
     return (
         (100 * F.least(n, m) >= percent * F.greatest(n, m))
-        & (estimated_similarity(a, b) >= percent / 100 - ESTIMATE_MARGIN)
+        & ((n + m < ESTIMATED_SHINGLES) | (estimated_similarity(a, b) >= percent / 100 - margin))
         & ((100 + percent) * differ <= (100 - percent) * (n + m))
     )
 

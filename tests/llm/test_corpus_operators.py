@@ -70,6 +70,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_short_texts_with_one_word_more_are_linked(spark):
+    # The low bits of these few shingles' minima hardly ever agree by chance.
+    longer = ["gupe gusi dira gumi gumi bara gulo fora", "balo dipe cera hato dira folo cesi dinu", "hami bato dipe disi dilo celo gusi hasi"]
+    docs = _docs(spark, longer + [t.rsplit(" ", 1)[0] for t in longer])
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, width=4, percent=80).collect()}
+    assert found == {i: i % 3 for i in range(6)}
+
+
 def test_one_of_repeated_rows_and_of_rows_without_id_stays(spark):
     text = _text(np.random.default_rng(2), 30)
     rows = [(1, text, "x", 1), (1, text, "x", 1), (None, text, "y", 2), (None, "other", "y", 2), (5, None, None, None)]
