@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, IDF, RegexTokenizer, StopWordsRemover, VectorAssembler
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, RegexTokenizer, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forum_warehouse.functions.columns import hour_start_epoch
@@ -27,6 +28,8 @@ from forum_warehouse.plans.engagement import final_readings
 HOLDOUT_SHARE = 0.2
 # A score is high when it reaches this quantile of all final scores.
 HIGH_SCORE_QUANTILE = 0.9
+# Places that title words are hashed to; words that share one count as the same word in clustering.
+TITLE_FEATURES = 1 << 18
 
 _FEATURES = [
     "log_score",
@@ -137,31 +140,41 @@ def title_topic_clusters(captures: DataFrame, topics: int = 12, seed: int = 7, t
     """Each post's title topic with the topic's leading terms.
 
     Titles are lower-cased and split on non-letters, common English words are
-    removed, and TF-IDF vectors are clustered with cosine k-means.  A topic's
-    terms are the largest weights of its cluster center.  Titles left without
-    any term (only emoji or common words) keep their row with a NULL topic.
+    removed, and TF-IDF vectors of hashed words are clustered with cosine k-means,
+    so every word counts, however rare.  A topic's terms are the words with the
+    largest number of its titles, weighted by their rarity among all titles.
+    Titles left without any term (only emoji or common words) keep their row with
+    a NULL topic.
     """
     posts = final_readings(captures).select("post_id", "subreddit_id", F.coalesce("title", F.lit("")).alias("title"))
-    featurize = Pipeline(
+    words = Pipeline(
         stages=[
             RegexTokenizer(inputCol="title", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
             StopWordsRemover(inputCol="tokens", outputCol="words"),
-            CountVectorizer(inputCol="words", outputCol="tf", vocabSize=1 << 16, minDF=2.0),
-            IDF(inputCol="tf", outputCol="tfidf"),
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=TITLE_FEATURES),
         ]
-    ).fit(posts)
-    weight = F.aggregate(vector_to_array("tfidf"), F.lit(0.0), lambda acc, x: acc + F.abs(x))
-    vectors = featurize.transform(posts).withColumn("_has_terms", weight > 0)
-    with_terms = vectors.where("_has_terms")
-    kmeans = KMeans(featuresCol="tfidf", predictionCol="topic", k=topics, seed=seed, distanceMeasure="cosine").fit(with_terms)
-    vocab = featurize.stages[2].vocabulary
-    spark = captures.sparkSession
-    top_terms = spark.createDataFrame(
-        [(i, [vocab[j] for j in c.argsort()[::-1][:terms] if c[j] > 0]) for i, c in enumerate(kmeans.clusterCenters())],
-        "topic int, topic_terms array<string>",
     )
-    assigned = kmeans.transform(with_terms).select("post_id", "subreddit_id", "title", F.col("topic").cast("int").alias("topic"))
-    without = vectors.where(~F.col("_has_terms")).select("post_id", "subreddit_id", "title", F.lit(None).cast("int").alias("topic"))
+    vectors = words.fit(posts).transform(posts)
+    with_terms = vectors.where(F.size("words") > 0)
+    # A word of every title has no weight; a tiny one keeps titles of such words alone from being zero vectors.
+    weights = IDF(inputCol="tf").fit(vectors).idf.toArray().clip(min=1e-9)
+    weighted = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="tf", outputCol="tfidf").transform(with_terms)
+    kmeans = KMeans(featuresCol="tfidf", predictionCol="topic", k=topics, seed=seed, distanceMeasure="cosine").fit(weighted)
+    clustered = kmeans.transform(weighted)
+    assigned = clustered.select("post_id", "subreddit_id", "title", "topic")
+    without = vectors.where(F.size("words") == 0).select("post_id", "subreddit_id", "title", F.lit(None).cast("int").alias("topic"))
+    top_terms = _leading_terms(clustered, posts.count(), terms)
     return assigned.unionByName(without).join(F.broadcast(top_terms), "topic", "left").select(
         "post_id", "subreddit_id", "topic", "topic_terms", "title"
     )
+
+
+def _leading_terms(clustered: DataFrame, titles: int, terms: int) -> DataFrame:
+    """Each topic's words with the largest number of titles times inverse document frequency."""
+    counts = clustered.select("topic", F.explode(F.array_distinct("words")).alias("word")).groupBy("topic", "word").count()
+    everywhere = counts.groupBy("word").agg(F.sum("count").alias("in_titles"))
+    weight = F.col("count") * F.log((titles + 1) / (F.col("in_titles") + 1))
+    order = Window.partitionBy("topic").orderBy(F.desc("weight"), "word")
+    ranked = counts.join(everywhere, "word").select("topic", "word", weight.alias("weight")).withColumn("place", F.row_number().over(order))
+    leading = ranked.where(F.col("place") <= terms).groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "word"))).alias("leading"))
+    return leading.select("topic", F.col("leading.word").alias("topic_terms"))

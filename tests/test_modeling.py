@@ -43,3 +43,12 @@ def test_title_topics_separate_distinct_vocabularies(spark):
     assert sorted(map(sorted, by_topic.values())) == [[0], [1]]
     terms = {r.topic: set(r.topic_terms) for r in topics}
     assert any(t <= set(garden) and t for t in terms.values())
+
+
+def test_titles_of_words_that_no_other_title_has_get_a_topic(spark):
+    # made-up titles without a common word
+    titles = ["zeppelin", "quince marmalade", "obsidian", "the"]
+    rows = [("f", "2022-12-01", 0, None, observation(name=f"t3_{i}", subreddit_id="t5_a", title=t, score=i)) for i, t in enumerate(titles)]
+    found = {r.title: r for r in title_topic_clusters(captures(spark, rows), topics=2, seed=3).collect()}
+    assert [found[t].topic is None for t in titles] == [False, False, False, True]
+    assert all(set(t.split()) <= set(found[t].topic_terms) for t in titles[:3])
