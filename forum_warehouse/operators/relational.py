@@ -22,10 +22,11 @@ from pyspark.sql import types as T
 
 from forum_warehouse.session import shared_dir
 
-# Largest small side that may be broadcast to every task: a row count, and an estimated size
-# from the row count times Spark's default width of each column type.
+# Largest small side that may be broadcast to every task: a row count, and the bytes of all its values.
 BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+# Identical rows are expanded from their count in runs of this many.
+COPIES_AT_ONCE = 100_000
 
 
 def stamp_date(df: DataFrame, col: str, ds: str) -> DataFrame:
@@ -109,50 +110,66 @@ def count_where(df: DataFrame, predicate: Column, alias: str = "rows") -> DataFr
     return df.agg(F.count_if(predicate).alias(alias))
 
 
-def _type_bytes(dt: T.DataType) -> int:
-    """Estimated bytes of one value, close to Spark's own default sizes."""
+def _value_bytes(value: Column, dt: T.DataType) -> Column:
+    """Measured bytes of one value: fixed widths as they are, texts and collections by their content."""
     if isinstance(dt, T.StructType):
-        return sum(_type_bytes(f.dataType) for f in dt.fields)
-    if isinstance(dt, (T.ArrayType, T.MapType)):
-        return 100
+        return sum((_value_bytes(value[f.name], f.dataType) for f in dt.fields), F.lit(8))
     if isinstance(dt, (T.StringType, T.BinaryType)):
-        return 20
-    if isinstance(dt, (T.BooleanType, T.ByteType)):
-        return 1
-    if isinstance(dt, (T.IntegerType, T.DateType, T.FloatType, T.ShortType)):
-        return 4
-    return 8
-
-
-def estimated_row_bytes(df: DataFrame) -> int:
-    """Estimated size of one row of ``df``."""
-    return sum(_type_bytes(f.dataType) for f in df.schema.fields) + 8
+        size = F.octet_length(value)
+    elif isinstance(dt, T.MapType):
+        keys, values = (F.map_keys(value), T.ArrayType(dt.keyType)), (F.map_values(value), T.ArrayType(dt.valueType))
+        return _value_bytes(*keys) + _value_bytes(*values)
+    elif isinstance(dt, T.ArrayType) and isinstance(dt.elementType, (T.NumericType, T.BooleanType, T.DatetimeType)):
+        size = F.size(value) * 8
+    elif isinstance(dt, T.ArrayType):
+        size = F.aggregate(value, F.lit(0).cast("long"), lambda total, x: total + _value_bytes(x, dt.elementType))
+    else:
+        return F.lit(8)
+    return F.lit(16) + F.coalesce(size.cast("long"), F.lit(0))
+
+
+def measured_bytes(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and the bytes of all their values, in one scan."""
+    row = sum((_value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields), F.lit(8))
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(row)).first()
+    return rows, size or 0
 
 
 def broadcast_if_small(
     df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
 ) -> DataFrame:
-    """Broadcast ``df`` only after counting it within ``max_rows`` and ``max_bytes``; else
+    """Broadcast ``df`` only after measuring it within ``max_rows`` and ``max_bytes``; else
     leave the join to shuffle.
 
     Use this on sides expected to be small (calendar, watch list, community
-    dimension, per-partition statistics).  The count is one scan of that side.
+    dimension, per-partition statistics).  Measuring is one scan of that side.
+    """
+    rows, size = measured_bytes(df)
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
+
+
+def _told_apart(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` with ``_run`` and ``_copy``, which number identical rows.
+
+    Identical rows are counted, then expanded again, so a repeated task gives every row the same
+    numbers; no row needs a random mark.
     """
-    rows = df.count()
-    return F.broadcast(df) if rows <= max_rows and rows * estimated_row_bytes(df) <= max_bytes else df
+    last = F.col("_times") - 1
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_times"))
+    runs = counted.withColumn("_run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(last / COPIES_AT_ONCE))))
+    left = F.least(last - F.col("_run") * COPIES_AT_ONCE, F.lit(COPIES_AT_ONCE - 1))
+    return runs.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), left))).drop("_times")
 
 
 def _pinned_in_order(df: DataFrame, sort_cols: Sequence[Column]) -> DataFrame:
     """Range-partition and sort rows, then checkpoint so partition contents stay fixed.
 
-    A random last sort key spreads rows that are equal on the whole order over
-    several ranges, so many identical rows never fill one task; such rows are
-    interchangeable, so which of them comes first does not change any result.
+    All other columns and the number of each identical row end the sort key, so the order is
+    total and many identical rows spread over several ranges instead of filling one task.
     """
     shared_dir(df.sparkSession)
-    spread = df.withColumn("_tie", F.rand(17))
-    keys = list(sort_cols) + [F.col("_tie")]
-    ordered = spread.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_tie")
+    keys = [*sort_cols, *[F.col(c).asc() for c in df.columns], F.col("_run").asc(), F.col("_copy").asc()]
+    ordered = _told_apart(df).repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_run", "_copy")
     return ordered.checkpoint(eager=True)
 
 
