@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forum_warehouse.llm.backoff_scores import backoff_scores
+from forum_warehouse.llm.clustering import centroid_clusters
 from forum_warehouse.llm.decontamination import contained_items
+from forum_warehouse.llm.filter_audit import filter_interactions
 from forum_warehouse.llm.language import page_languages
 from forum_warehouse.llm.near_duplicates import near_duplicates
 from forum_warehouse.llm.packing import packed_sequences
 from forum_warehouse.llm.pseudonyms import with_surrogates
 from forum_warehouse.llm.quality import fit_quality
+from forum_warehouse.llm.sharding import interleaved_shards
 from forum_warehouse.llm.toxicity import fit_severity
 from forum_warehouse.llm.url_filter import url_verdicts
 from forum_warehouse.llm.vector_search import top_inner_products
@@ -96,3 +101,52 @@ def documents_with_surrogates(spark: SparkSession, source_dir: str) -> DataFrame
     """Every document with personal data and secrets replaced by surrogates, and their number."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     return with_surrogates(docs, SURROGATE_KEY, count="replaced")
+
+
+def text_conditions(text: Column) -> dict[str, Column]:
+    """When a text fails the common filters: A too short, B repetitive, C in capitals, D with code-like signs."""
+    text = F.coalesce(text, F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    capitals = F.length(text) - F.length(F.regexp_replace(text, "[A-Z]+", ""))
+    return {
+        "A": F.size(words) < 100,
+        "B": 100 * F.size(F.array_distinct(words)) < 80 * F.size(words),
+        "C": 100 * capitals.cast("long") > 10 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+    }
+
+
+def document_filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What four text filters and the removal of repeated texts (E) take away in every order, per language."""
+    docs, labels = (_table(spark, source_dir, t) for t in ("documents", "labels"))
+    return filter_interactions(docs, text_conditions(F.col("text")), "E", labels)
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of equal length and equal mixture of sources."""
+    sharded = interleaved_shards(_table(spark, source_dir, "documents"), shards=40)
+    return sharded.select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "source",
+    )
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding of 64 components with its cluster of eight, after ten rounds."""
+    shuffled = F.sha2(F.concat(F.lit("3:"), F.col("id").cast("string")), 256)
+    found = centroid_clusters(_table(spark, source_dir, "embeddings"), k=8, rounds=10, dims=64, scale=1024, first=shuffled)
+    sums = {r.cluster: r.total for r in found.assigned.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    clusters = [
+        (i, sums.get(i, 0), sum(sums.values()), sha256(",".join(map(str, centroid)).encode()).hexdigest())
+        for i, centroid in enumerate(found.centroids)
+    ]
+    columns = "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
+    return found.assigned.join(F.broadcast(spark.createDataFrame(clusters, columns)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
