@@ -12,16 +12,16 @@ gathered in one task.  The texts move once, to meet their places.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forum_warehouse.operators.relational import broadcast_if_small, row_positions
 
 
 def shard_places(docs: DataFrame, shards: int, doc_id: str, source: str, seed: int) -> DataFrame:
-    """``_id``, ``_key`` (hash of the row), ``shard`` and ``slot`` for each row of ``docs``."""
+    """``_id``, ``_key``, ``shard`` and ``slot`` for each row of ``docs``."""
     shuffled = F.xxhash64(F.lit(seed), F.col(doc_id))
-    rows = docs.select(F.col(source).alias("_source"), shuffled.alias("_random"), F.col(doc_id).alias("_id"), _row_hash(docs).alias("_key"))
+    rows = docs.select(F.col(source).alias("_source"), shuffled.alias("_random"), *_row_key(docs, doc_id))
     ranked = row_positions(rows, [F.col("_random"), F.col("_id"), F.col("_key")], group="_source", out="_rank")
     sizes = broadcast_if_small(rows.groupBy(F.col("_source").alias("_of")).agg(F.count(F.lit(1)).alias("_size")))
     start = (F.pmod(F.xxhash64(F.lit(seed), F.col("_source")), F.lit(1 << 20)) + 0.5) / (1 << 20)
@@ -34,8 +34,12 @@ def shard_places(docs: DataFrame, shards: int, doc_id: str, source: str, seed: i
     return ordered.select("_id", "_key", shard.cast("int").alias("shard"), (F.col("_position") - first).cast("long").alias("slot"))
 
 
-def _row_hash(docs: DataFrame):
-    return F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
+def _row_key(docs: DataFrame, doc_id: str) -> list[Column]:
+    """What tells a row from all others: its id as text, never null so that it can be joined on, and its hash."""
+    return [
+        F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("_id"),
+        F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("_key"),
+    ]
 
 
 def interleaved_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", source: str = "source", seed: int = 0) -> DataFrame:
@@ -53,10 +57,9 @@ def interleaved_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", sou
         raise ValueError("the number of shards must be positive")
     places = shard_places(docs, shards, doc_id, source, seed)
     # A repeated row is shipped once and meets all its places.
-    rows = docs.select(F.col(doc_id).alias("_id"), _row_hash(docs).alias("_key"), F.struct("*").alias("_row")).dropDuplicates(["_id", "_key"])
-    same = rows["_id"].eqNullSafe(places["_id"]) & (rows["_key"] == places["_key"])
+    rows = docs.select(*_row_key(docs, doc_id), F.struct("*").alias("_row")).dropDuplicates(["_id", "_key"])
     kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
-    return rows.join(places, same).select(*[F.col("_row")[c].alias(c) for c in kept], "shard", "slot")
+    return rows.join(places, ["_id", "_key"]).select(*[F.col("_row")[c].alias(c) for c in kept], "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
