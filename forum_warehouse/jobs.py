@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 from forum_warehouse.plans import (
     approximate,
     calendar,
+    capture_audit,
+    checked_build,
     engagement,
     ingest,
     landing_reports,
+    late_days,
     model,
     profiling,
     quality,
+    trends,
 )
 from forum_warehouse.plans import warehouse as wh_plans
 from forum_warehouse.plans.loads import load_files, load_logs, store_processed
 from forum_warehouse.plans.transform import sql_transform as run_sql_transform
-from forum_warehouse.schemas import CALENDAR, CAPTURE_FILES, INPUT_TABLES, POST_LOGS, PROCESSED
+from forum_warehouse.schemas import CALENDAR, CAPTURE_FILES, INPUT_TABLES, LAYER_CHECKS, LISTING_RESPONSES, POST_LOGS, PROCESSED
 from forum_warehouse.session import new_run_dir
 from forum_warehouse.sources import landing
 from forum_warehouse.sources.parquet import read_table, replace_table
@@ -270,6 +274,27 @@ def daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh_plans.daily_run(wh, captures, read_input(spark, source_dir, "landing_files"), ds)
 
 
+def checked_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the latest capture day on top of the earlier days under the user's layer checks; their report."""
+    captures = _captures(spark, source_dir)
+    ds = model.latest_day(captures, "capture_date")
+    wh = wh_plans.Warehouse(spark, new_run_dir(spark, "warehouse"))
+    wh_plans.load_history(wh, captures)
+    earlier = wh.read("post_logs").where(F.col("snapshot_date") < F.lit(ds))
+    wh_plans.build_history(wh, earlier)
+    checks = spark.read.schema(LAYER_CHECKS).parquet(input_path(source_dir, "layer_checks"))
+    return checked_build.checked_warehouse_build(wh, ds, checks)
+
+
+def late_day_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A warehouse as its daily runs left it, brought up to date with the files that came later; the days rebuilt."""
+    captures = _captures(spark, source_dir)
+    wh = wh_plans.Warehouse(spark, new_run_dir(spark, "warehouse"))
+    wh_plans.load_history(wh, captures.where(late_days.seen_by_run()))
+    wh_plans.build_history(wh, wh.read("post_logs"))
+    return late_days.rebuild_late_days(wh, captures)
+
+
 # Calendar --------------------------------------------------------------------
 
 
@@ -452,6 +477,26 @@ def listing_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing_reports.listing_overlap(read_input(spark, source_dir, "listing_responses"))
 
 
+def listing_rank_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hour-to-hour moves of each post in its community's hot listing."""
+    return landing_reports.listing_rank_moves(spark.read.schema(LISTING_RESPONSES).parquet(input_path(source_dir, "hourly_listings")))
+
+
+def trending_title_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of new post titles with their growth over the day before."""
+    return trends.trending_title_words(_captures(spark, source_dir))
+
+
+def community_subscriber_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a community's subscribers are more than five percent off its trend."""
+    return trends.community_subscriber_anomalies(_captures(spark, source_dir))
+
+
+def community_first_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each community fares in its first captured week."""
+    return trends.community_first_week(_captures(spark, source_dir))
+
+
 def weekday_hour_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Post creations and captures by weekday and UTC hour."""
     return engagement.weekday_hour_activity(_captures(spark, source_dir))
@@ -467,6 +512,16 @@ def late_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing_reports.late_file_report(read_input(spark, source_dir, "landing_files"))
 
 
+def capture_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capture files of the store against the rows loaded from them."""
+    return capture_audit.capture_reconciliation(read_input(spark, source_dir, "landing_files"), _captures(spark, source_dir))
+
+
+def capture_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fields of the stored captures day by day: filled, null, absent, and of which types."""
+    return capture_audit.capture_schema_drift(spark.read.schema(CAPTURE_FILES).parquet(input_path(source_dir, "capture_files")))
+
+
 def capture_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours of each day in which each watched community was captured."""
     return engagement.capture_coverage(_captures(spark, source_dir), read_input(spark, source_dir, "watch_list"))

@@ -69,13 +69,9 @@ def final_readings(captures: DataFrame) -> DataFrame:
     )
 
 
-def trending_communities(captures: DataFrame) -> DataFrame:
-    """Communities ranked each day by subscriber growth over the previous calendar day.
-
-    A day's closing count is the reading of its latest capture hour (largest
-    count on ties).  Rows per day are one per community, so the per-day dense
-    rank window stays small.
-    """
+def closing_subscribers(captures: DataFrame) -> DataFrame:
+    """Each community's closing subscriber count of each day: the reading of its latest capture hour,
+    the largest one on ties.  Rows without a community id or count are ignored."""
     rows = captures.where(
         F.col("data.subreddit_id").isNotNull() & F.col("data.subreddit_subscribers").isNotNull()
     ).select(
@@ -83,7 +79,15 @@ def trending_communities(captures: DataFrame) -> DataFrame:
         "capture_date",
         F.struct("capture_hour", F.col("data.subreddit_subscribers").alias("s")).alias("reading"),
     )
-    closing = rows.groupBy("subreddit_id", "capture_date").agg(F.max("reading")["s"].alias("subscribers"))
+    return rows.groupBy("subreddit_id", "capture_date").agg(F.max("reading")["s"].alias("subscribers"))
+
+
+def trending_communities(captures: DataFrame) -> DataFrame:
+    """Communities ranked each day by subscriber growth over the previous calendar day.
+
+    Rows per day are one per community, so the per-day dense rank window stays small.
+    """
+    closing = closing_subscribers(captures)
     previous = closing.select(
         "subreddit_id",
         F.date_format(F.date_add(F.to_date("capture_date"), 1), "yyyy-MM-dd").alias("capture_date"),

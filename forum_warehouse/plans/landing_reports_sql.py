@@ -63,3 +63,29 @@ SELECT g.community, g.capture_date, g.capture_hour,
   CAST(coalesce(both_posts, 0) AS BIGINT) AS "both",
   CASE WHEN coalesce(either, 0) > 0 THEN both_posts / either END AS jaccard
 FROM groups g LEFT JOIN c USING (community, capture_date, capture_hour)"""
+
+LISTING_RANK_MOVES_SQL = """WITH r AS (
+  SELECT community, CAST(capture_date AS DATE) + to_hours(capture_hour) AS hour, body FROM hourly_listings
+  WHERE listing_type = 'hot' AND json_valid(body) AND json_type(body, '$.data.children') = 'ARRAY'
+),
+answered AS (SELECT DISTINCT community, hour FROM r),
+compared AS (
+  SELECT a.community, a.hour FROM answered a JOIN answered b ON a.community = b.community AND a.hour = b.hour + INTERVAL 1 HOUR
+),
+c AS (
+  SELECT community, hour, unnest(from_json(body -> '$.data.children', '["json"]')) AS child,
+    generate_subscripts(from_json(body -> '$.data.children', '["json"]'), 1) AS place
+  FROM r
+),
+stood AS (
+  SELECT community, hour, child ->> '$.data.name' AS post_id, CAST(min(place) AS INTEGER) AS position
+  FROM c WHERE child ->> '$.data.name' IS NOT NULL GROUP BY ALL
+),
+now AS (SELECT s.* FROM stood s SEMI JOIN compared c ON s.community = c.community AND s.hour = c.hour),
+before AS (
+  SELECT s.community, c.hour, s.post_id, s.position FROM stood s
+  JOIN compared c ON s.community = c.community AND s.hour + INTERVAL 1 HOUR = c.hour
+)
+SELECT community, strftime(hour, '%Y-%m-%d') AS capture_date, CAST(hour(hour) AS INTEGER) AS capture_hour, post_id,
+  now.position, before.position AS previous_position, before.position - now.position AS move
+FROM now FULL JOIN before USING (community, hour, post_id)"""

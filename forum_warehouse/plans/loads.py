@@ -42,6 +42,13 @@ def load_logs(spark: SparkSession, processed_root: str, logs_root: str, ds: str
         replace_partition(logs, logs_root, "snapshot_date", ds, cluster_by=PROCESSED_CLUSTER)
 
 
+def load_days(spark: SparkSession, processed_root: str, logs_root: str, days: list[str]) -> None:
+    """Replace the given days of the post log from the processed table; other days keep their files."""
+    require_columns(spark, processed_root, PROCESSED, by="date")
+    staged = read_table(spark, processed_root, PROCESSED).where(F.col("date").isin(days))
+    write_day_partitions(post_logs(staged), logs_root, by="snapshot_date", cluster_by=PROCESSED_CLUSTER)
+
+
 class UnreadableFiles(RuntimeError):
     """Capture files whose content is not a complete JSON array."""
 

@@ -44,31 +44,38 @@ def _compare(observed, operation: str, expected) -> bool:
     return observed < expected
 
 
+def run_check(
+    spark: SparkSession, query: str, operation: str, value: int | None, parameters: Mapping[str, object] | None = None
+) -> tuple[int | None, str]:
+    """First cell of a user's query and the check's status: 'pass', 'fail', 'rejected' or 'error'.
+
+    An unknown operation is 'rejected' without running, a query that cannot run is 'error', no row or
+    NULL is 'fail'.  ``parameters`` are bound to ``:name`` markers in the query.
+    """
+    if operation not in OPERATIONS:
+        return None, "rejected"
+    try:
+        result = spark.sql(query, args=dict(parameters or {})).limit(1)
+        result = result.toDF(*[f"_c{i}" for i in range(len(result.columns))])
+        first = result.select(F.col("_c0").cast("long")).first()
+    except (PySparkException, Py4JJavaError):
+        return None, "error"
+    observed = None if first is None else first[0]
+    return observed, "pass" if _compare(observed, operation, value) else "fail"
+
+
 def scalar_checks(spark: SparkSession, checks: DataFrame) -> DataFrame:
     """Run each check's SQL over the registered tables and compare its first cell.
 
     ``checks`` holds (check_id, query, operation, value).  The check
     definitions are a small configuration table read on the driver; each
-    query runs as its own Spark job with ``LIMIT 1``.  An unknown operation is
-    'rejected' without running, a query that cannot run is 'error', no row or
-    NULL is 'fail'.  Every check is reported; none stops the others.
+    query runs as its own Spark job.  Every check is reported with the status that
+    :func:`run_check` gives; none stops the others.
     """
     rows = []
     for check in checks.select("check_id", "query", "operation", "value").orderBy("check_id").collect():
-        op = check["operation"]
-        if op not in OPERATIONS:
-            rows.append((check["check_id"], None, op, check["value"], "rejected"))
-            continue
-        try:
-            result = spark.sql(check["query"]).limit(1)
-            result = result.toDF(*[f"_c{i}" for i in range(len(result.columns))])
-            first = result.select(F.col("_c0").cast("long")).first()
-            observed = None if first is None else first[0]
-        except (PySparkException, Py4JJavaError):
-            rows.append((check["check_id"], None, op, check["value"], "error"))
-            continue
-        status = "pass" if _compare(observed, op, check["value"]) else "fail"
-        rows.append((check["check_id"], observed, op, check["value"], status))
+        observed, status = run_check(spark, check["query"], check["operation"], check["value"])
+        rows.append((check["check_id"], observed, check["operation"], check["value"], status))
     return spark.createDataFrame(rows, CHECK_REPORT)
 
 

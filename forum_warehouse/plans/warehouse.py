@@ -6,7 +6,7 @@ Tables live under one root folder:
 * ``creators_snapshot``, ``posts_snapshot``, ``subreddits_snapshot``: by ``snapshot_date``,
 * ``creators_d``, ``posts_d``, ``subreddits_d``: whole-table dimensions,
 * ``post_fact/dt=<ds>``: engagement facts,
-* ``creators_d_versions/as_of=<ds>``: dimension versions written by :func:`upsert_creators_dim`.
+* ``creators_d_versions``: a dimension version per day, written by :func:`upsert_creators_dim`.
 
 Every write replaces whole days or whole tables, so a failed run is repaired
 by running the same day again.
@@ -44,6 +44,8 @@ from forum_warehouse.schemas import (
     SUBREDDITS_SNAPSHOT,
 )
 from forum_warehouse.sources.parquet import (
+    publish_table,
+    read_published,
     read_table,
     replace_partition,
     replace_table,
@@ -95,6 +97,19 @@ class Warehouse:
         return read_table(self.spark, self.path(table), schema)
 
 
+def build_history(wh: Warehouse, logs: DataFrame) -> None:
+    """Write the snapshots and facts of every day in ``logs``, one partitioned write per table; other days stay."""
+    for snap, (build, _, _) in _SNAPSHOTS.items():
+        write_day_partitions(build(logs), wh.path(snap), by="snapshot_date")
+    write_day_partitions(model.post_fact(logs), wh.path("post_fact"), by="dt", cluster_by=["subreddit_id"])
+
+
+def build_dimensions(wh: Warehouse, ds: str) -> None:
+    """Rebuild the three dimensions from the stored snapshots, as of day ``ds``."""
+    for _, dim, _ in _SNAPSHOTS.values():
+        _build_dimension(wh, dim, ds)
+
+
 def _build_dimension(wh: Warehouse, dim: str, ds: str) -> None:
     if dim == "creators_d":
         df = model.creators_dim(wh.read("creators_snapshot"))
@@ -105,6 +120,24 @@ def _build_dimension(wh: Warehouse, dim: str, ds: str) -> None:
     replace_table(df, wh.path(dim), sort_by=[df.columns[0]])
 
 
+# The tables of a run day in the order they are built, each with those it is built from.
+BUILD_ORDER: dict[str, tuple[str, ...]] = {
+    **{snap: () for snap in _SNAPSHOTS},
+    **{dim: (snap,) for snap, (_, dim, _) in _SNAPSHOTS.items()},
+    "post_fact": (*_SNAPSHOTS, *(dim for _, dim, _ in _SNAPSHOTS.values())),
+}
+
+
+def build_table(wh: Warehouse, table: str, day: DataFrame, ds: str) -> None:
+    """Build one warehouse table for run day ``ds``, whose post log rows are ``day``."""
+    if table in _SNAPSHOTS:
+        replace_partition(_SNAPSHOTS[table][0](day, ds), wh.path(table), "snapshot_date", ds)
+    elif table == "post_fact":
+        replace_partition(model.post_fact(day, ds), wh.path(table), "dt", ds)
+    else:
+        _build_dimension(wh, table, ds)
+
+
 def build_warehouse_day(wh: Warehouse, ds: str) -> DataFrame:
     """Build run day ``ds``: three snapshots, three dimensions and the fact, checked between layers.
 
@@ -127,8 +160,8 @@ def build_warehouse_day(wh: Warehouse, ds: str) -> DataFrame:
             for r in evaluate_checks(tables, chosen).collect():
                 results[r["check_name"]] = tuple(r)
 
-        for snap, (build, _, _) in _SNAPSHOTS.items():
-            replace_partition(build(day, ds), wh.path(snap), "snapshot_date", ds)
+        for snap in _SNAPSHOTS:
+            build_table(wh, snap, day, ds)
         run([f"{s}_rows" for s in _SNAPSHOTS])
 
         dims_ok = True
@@ -137,12 +170,12 @@ def build_warehouse_day(wh: Warehouse, ds: str) -> DataFrame:
             if results[f"{snap}_rows"][5] != "pass":
                 dims_ok = False
                 continue
-            _build_dimension(wh, dim, ds)
+            build_table(wh, dim, day, ds)
             run(names)
             dims_ok = dims_ok and all(results[n][5] == "pass" for n in names)
 
         if dims_ok:
-            replace_partition(model.post_fact(day, ds), wh.path("post_fact"), "dt", ds)
+            build_table(wh, "post_fact", day, ds)
             run(["post_fact_null_keys", "post_fact_rows"])
     finally:
         day.unpersist()
@@ -176,13 +209,10 @@ def backfill(wh: Warehouse, start: str, end: str) -> DataFrame:
         _log.warning("no post logs for %s; left out of the backfill", ", ".join(missing))
     logs = logs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for snap, (build, _, _) in _SNAPSHOTS.items():
-            write_day_partitions(build(logs), wh.path(snap), by="snapshot_date")
-        write_day_partitions(model.post_fact(logs), wh.path("post_fact"), by="dt", cluster_by=["subreddit_id"])
+        build_history(wh, logs)
     finally:
         logs.unpersist()
-    for _, (_, dim, _) in _SNAPSHOTS.items():
-        _build_dimension(wh, dim, end)
+    build_dimensions(wh, end)
 
     parts = []
     for table, (_, col) in TABLES.items():
@@ -219,39 +249,42 @@ def daily_run(wh: Warehouse, captures: DataFrame, landing_files: DataFrame, ds:
     """One run day end to end: check the landing area, process the day's captures,
     load the post log and build the warehouse, reporting each stage.
 
-    Each stage replaces whole days, so rerunning after a stop resumes cleanly.
-    A stage after a failed one is skipped.
+    Each stage replaces whole days, so rerunning after a stop resumes cleanly.  A stage that finds nothing, whose
+    checks do not pass or that raises is 'failed' (an exception goes to the log), and the stages after it are
+    'skipped'.  ``rows`` counts what the stage wrote in this run, NULL if it raised or was skipped.
+    The report is returned either way; :func:`require_completed` ends the run as failed.
     """
-    spark = wh.spark
-    report: list[tuple] = []
 
-    def skipped(*names: str) -> None:
-        report.extend((n, "skipped", None) for n in names)
+    def file_check() -> tuple[bool, int]:
+        readiness = file_readiness_check(wh.spark, landing_files, ds, ds).first()
+        return readiness["found"], readiness["files"]
 
-    readiness = file_readiness_check(spark, landing_files, ds, ds).first()
-    if not readiness["found"]:
-        report.append(("file_check", "failed", readiness["files"]))
-        skipped("process", "load_logs", "warehouse")
-        return spark.createDataFrame(report, STAGE_REPORT)
-    report.append(("file_check", "ok", readiness["files"]))
+    def process() -> tuple[bool, int]:
+        store_processed(processed_posts(captures, ds), wh.path("processed"))
+        return True, wh.read("processed").where(F.col("date") == F.lit(ds)).count()
 
-    store_processed(processed_posts(captures, ds), wh.path("processed"))
-    processed_rows = wh.read("processed").where(F.col("date") == F.lit(ds)).count()
-    report.append(("process", "ok", processed_rows))
+    def load() -> tuple[bool, int]:
+        load_logs(wh.spark, wh.path("processed"), wh.path("post_logs"), ds)
+        rows = wh.read("post_logs").where(F.col("snapshot_date") == F.lit(ds)).count()
+        return rows > 0, rows
 
-    load_logs(spark, wh.path("processed"), wh.path("post_logs"), ds)
-    log_rows = wh.read("post_logs").where(F.col("snapshot_date") == F.lit(ds)).count()
-    if log_rows == 0:
-        report.append(("load_logs", "failed", log_rows))
-        skipped("warehouse")
-        return spark.createDataFrame(report, STAGE_REPORT)
-    report.append(("load_logs", "ok", log_rows))
+    def build() -> tuple[bool, int]:
+        checks = {r["check_name"]: r for r in build_warehouse_day(wh, ds).collect()}
+        # The check of the fact's rows counts those of the day; a fact that was not loaded has none.
+        return all(r["status"] == "pass" for r in checks.values()), checks["post_fact_rows"]["observed"] or 0
 
-    checks = build_warehouse_day(wh, ds).collect()
-    fact_rows = wh.read("post_fact").where(F.col("dt") == F.lit(ds)).count()
-    ok = all(r["status"] == "pass" for r in checks)
-    report.append(("warehouse", "ok" if ok else "failed", fact_rows))
-    return spark.createDataFrame(report, STAGE_REPORT)
+    report: list[tuple] = []
+    for stage, run in (("file_check", file_check), ("process", process), ("load_logs", load), ("warehouse", build)):
+        if report and report[-1][1] != "ok":
+            report.append((stage, "skipped", None))
+            continue
+        try:
+            ok, rows = run()
+            report.append((stage, "ok" if ok else "failed", rows))
+        except Exception:
+            _log.exception("stage %s of run day %s failed", stage, ds)
+            report.append((stage, "failed", None))
+    return wh.spark.createDataFrame(report, STAGE_REPORT)
 
 
 def require_completed(report: DataFrame) -> None:
@@ -272,9 +305,8 @@ def upsert_creators_dim(wh: Warehouse, ds: str, previous: str | None) -> None:
 
     Creators seen on ``ds`` take their state of that day (ties broken as in
     the full rebuild), new creators are added, others stay.  The merged table
-    is written whole as version ``as_of=<ds>`` and becomes visible only when
-    its write commits, so readers see the old or the new version, never a mix;
-    rerunning the day rewrites the same version.
+    is published whole as version ``ds``, so readers see the version's former contents
+    or the new ones, never a mix; rerunning the day publishes the same rows again.
     """
     versions = wh.path("creators_d_versions")
     day = wh.read("creators_snapshot").where(F.col("snapshot_date") == F.lit(ds))
@@ -282,15 +314,15 @@ def upsert_creators_dim(wh: Warehouse, ds: str, previous: str | None) -> None:
     if previous is None:
         merged = today
     else:
-        old = read_table(wh.spark, f"{versions}/as_of={previous}", CREATORS_DIM)
+        old = read_published(wh.spark, versions, previous, CREATORS_DIM)
         kept = old.join(today, old["creator_id"].eqNullSafe(today["creator_id"]), "left_anti")
         merged = kept.unionByName(today)
-    replace_table(merged, f"{versions}/as_of={ds}", sort_by=["creator_id"])
+    publish_table(merged, versions, ds, sort_by=["creator_id"])
 
 
 def read_creators_version(wh: Warehouse, ds: str) -> DataFrame:
     """The upserted creator dimension as of ``ds``."""
-    return read_table(wh.spark, f"{wh.path('creators_d_versions')}/as_of={ds}", CREATORS_DIM)
+    return read_published(wh.spark, wh.path("creators_d_versions"), ds, CREATORS_DIM)
 
 
 def snapshot_history(wh: Warehouse) -> None:

@@ -139,6 +139,10 @@ QUALITY_CHECKS = struct_of(
     "check_id BIGINT, description STRING, query STRING, operation STRING, value BIGINT"
 )
 
+LAYER_CHECKS = struct_of(
+    "check_id BIGINT, table_name STRING, description STRING, query STRING, operation STRING, value BIGINT"
+)
+
 # Input tables by name, with their declared schemas.
 INPUT_TABLES = {
     "post_captures": CAPTURES,

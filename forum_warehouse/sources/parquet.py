@@ -6,7 +6,10 @@ day filter prunes to one directory and a day can be replaced on its own.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forum_warehouse.schemas import SchemaMismatch
@@ -63,11 +66,11 @@ def read_day(spark: SparkSession, path: str, col: str, ds: str, schema: T.Struct
 def write_day_partitions(df: DataFrame, path: str, by: str = "date", cluster_by: list[str] | None = None) -> None:
     """Write by day, replacing only the days present in ``df``; other days stay.
 
-    An empty input replaces nothing.  Rows are sorted within each task by day
-    and ``cluster_by`` so each task writes one file per day with tight min/max
-    statistics.
+    An empty input replaces nothing.  Rows are first rebalanced by day, so the number of files
+    follows the size of the data: small days get one file, and Spark splits a large day at its
+    advisory partition size.  Rows are sorted within each file by ``cluster_by``, for tight min/max statistics.
     """
-    ordered = df.sortWithinPartitions(by, *(cluster_by or []))
+    ordered = df.hint("rebalance", F.col(by)).sortWithinPartitions(by, *(cluster_by or []))
     (
         ordered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -82,8 +85,6 @@ def replace_partition(df: DataFrame, path: str, col: str, ds: str, cluster_by: l
     Writing the day's own directory in overwrite mode clears it first, so an
     empty day leaves an empty partition rather than yesterday's rows.
     """
-    from pyspark.sql import functions as F
-
     day = df.where(F.col(col) == F.lit(ds)).drop(col)
     if cluster_by:
         day = day.sortWithinPartitions(*cluster_by)
@@ -94,3 +95,28 @@ def replace_table(df: DataFrame, path: str, sort_by: list[str] | None = None) ->
     """Replace all rows of an unpartitioned table, sorted by key within each file."""
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     out.write.mode("overwrite").parquet(path)
+
+
+def publish_table(df: DataFrame, path: str, version: str, sort_by: list[str] | None = None) -> None:
+    """Store ``df`` as ``version`` of a table; readers see the former contents or the new ones, never a part.
+
+    Rows go to a folder of their own.  Once they are complete, a small file that names the folder takes the place of
+    the version's former one in a single rename.  Folders no longer named stay, for readers still at work.
+    """
+    folder = f"data-{uuid.uuid4().hex}"
+    replace_table(df, f"{path}/{folder}", sort_by)
+    context = df.sparkSession.sparkContext
+    hadoop = context._jvm.org.apache.hadoop.fs
+    new, current = (hadoop.Path(f"{path}/{name}") for name in (f"{folder}.current", f"{version}.current"))
+    out = new.getFileSystem(context._jsc.hadoopConfiguration()).create(new)
+    out.write(bytearray(folder, "ascii"))
+    out.close()
+    options = context._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(new.toUri(), context._jsc.hadoopConfiguration()).rename(new, current, options)
+
+
+def read_published(spark: SparkSession, path: str, version: str, schema: T.StructType) -> DataFrame:
+    """The current contents of a version stored by :func:`publish_table`."""
+    folder = spark.read.text(f"{path}/{version}.current").first()[0]
+    return read_table(spark, f"{path}/{folder}", schema)

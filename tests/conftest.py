@@ -15,7 +15,9 @@ os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYT
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
 
-INPUT_TABLES = ["post_captures", "listing_responses", "landing_files", "watch_list", "holiday_rules", "quality_checks"]
+INPUT_TABLES = [
+    "post_captures", "listing_responses", "landing_files", "watch_list", "holiday_rules", "quality_checks", "hourly_listings", "capture_files"
+]
 
 
 def _data_root() -> str:

@@ -5,7 +5,15 @@ from __future__ import annotations
 import pytest
 
 from forum_warehouse import jobs, operator_jobs
-from forum_warehouse.plans import calendar_sql, engagement_sql, landing_reports_sql, model_sql, quality_sql
+from forum_warehouse.plans import (
+    calendar_sql,
+    capture_audit_sql,
+    engagement_sql,
+    landing_reports_sql,
+    model_sql,
+    quality_sql,
+    trends_sql,
+)
 
 from .conftest import assert_same_rows, duck_rows
 
@@ -57,6 +65,13 @@ CASES = {
     "capture_latency": (jobs.capture_latency, engagement_sql.CAPTURE_LATENCY_SQL),
     "creator_block_changes": (jobs.creator_block_changes, engagement_sql.CREATOR_BLOCK_CHANGES_SQL),
     "daily_engagement_rollup": (jobs.daily_engagement_rollup, engagement_sql.DAILY_ENGAGEMENT_ROLLUP_SQL),
+    "late_day_rebuild": (jobs.late_day_rebuild, capture_audit_sql.LATE_DAY_REBUILD_SQL),
+    "capture_reconciliation": (jobs.capture_reconciliation, capture_audit_sql.CAPTURE_RECONCILIATION_SQL),
+    "capture_schema_drift": (jobs.capture_schema_drift, capture_audit_sql.CAPTURE_SCHEMA_DRIFT_SQL),
+    "listing_rank_moves": (jobs.listing_rank_moves, landing_reports_sql.LISTING_RANK_MOVES_SQL),
+    "trending_title_words": (jobs.trending_title_words, trends_sql.TRENDING_TITLE_WORDS_SQL),
+    "community_subscriber_anomalies": (jobs.community_subscriber_anomalies, trends_sql.COMMUNITY_SUBSCRIBER_ANOMALIES_SQL),
+    "community_first_week": (jobs.community_first_week, trends_sql.COMMUNITY_FIRST_WEEK_SQL),
     "similar_communities": (jobs.similar_communities, engagement_sql.SIMILAR_COMMUNITIES_SQL),
 }
 

@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forum_warehouse.plans import calendar, ingest
 from forum_warehouse.plans.loads import UnreadableFiles, load_files, load_logs, require_readable, store_processed
 from forum_warehouse.schemas import CALENDAR, POST_LOGS, PROCESSED, SchemaMismatch, conform
 from forum_warehouse.sources import landing
-from forum_warehouse.sources.parquet import read_table, replace_partition, write_day_partitions
+from forum_warehouse.sources.parquet import publish_table, read_published, read_table, replace_partition, write_day_partitions
 from forum_warehouse.sources.text_files import UnsupportedFileType, csv_scan, csv_write, stage_load
 from forum_warehouse.streaming.ingest import capture_file_stream, incremental_ingest
 from forum_warehouse.tables import read_input
@@ -163,6 +164,31 @@ def test_unreadable_capture_files_are_reported(spark, tmp_dir):
     assert read_table(spark, f"{tmp_dir}/batch", PROCESSED).count() == 4
     with pytest.raises(UnreadableFiles, match="^2 "):
         require_readable(spark, f"{tmp_dir}/files")
+
+
+def test_a_stream_lists_unreadable_capture_files_and_goes_on(spark, tmp_dir):
+    _stored(spark, tmp_dir, cut=True)
     stream = capture_file_stream(spark, f"{tmp_dir}/raw-json-logs")
-    with pytest.raises(Exception, match="unreadable"):
-        incremental_ingest(stream, f"{tmp_dir}/bronze", f"{tmp_dir}/stream", f"{tmp_dir}/ckpt").awaitTermination()
+    query = incremental_ingest(stream, f"{tmp_dir}/bronze", f"{tmp_dir}/stream", f"{tmp_dir}/ckpt", unreadable_root=f"{tmp_dir}/unreadable")
+    query.awaitTermination()
+    assert read_table(spark, f"{tmp_dir}/stream", PROCESSED).count() == 4
+    found = sorted(r.source_file for r in spark.read.parquet(f"{tmp_dir}/unreadable").collect())
+    assert found == [f"raw-json-logs/forum-2022-12-02-{hour}-0a0b0c0d-00.json" for hour in (6, 7)]
+
+
+def test_a_published_version_is_replaced_as_a_whole(spark, tmp_dir):
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    publish_table(spark.range(3).toDF("n"), tmp_dir, "2022-12-01")
+    reader = read_published(spark, tmp_dir, "2022-12-01", schema)
+    publish_table(spark.range(5).toDF("n"), tmp_dir, "2022-12-01")
+    # A reader that began before the switch still finds the rows it opened.
+    assert reader.count() == 3
+    assert read_published(spark, tmp_dir, "2022-12-01", schema).count() == 5
+
+
+def test_files_per_day_follow_the_data_not_the_tasks(spark, tmp_dir):
+    rows = spark.range(4000).selectExpr("id", "concat('2022-12-', 10 + id % 4) AS date").repartition(20)
+    write_day_partitions(rows, f"{tmp_dir}/days")
+    files = [len(list(day.glob("*.parquet"))) for day in Path(tmp_dir, "days").glob("date=*")]
+    assert files == [1, 1, 1, 1]
+    assert spark.read.parquet(f"{tmp_dir}/days").count() == 4000
