@@ -37,9 +37,12 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pseudonymous_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, personal data and secrets in them replaced; ``n_chars`` follows the text."""
-    new = with_surrogates(docs, SURROGATE_KEY, count="__replaced")
-    length = F.when(F.col("__replaced") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return new.withColumn("n_chars", length).drop("__replaced")
+    number = "replaced"
+    while number in docs.columns:
+        number += "_"
+    new = with_surrogates(docs, SURROGATE_KEY, count=number)
+    length = F.when(F.col(number) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return new.withColumn("n_chars", length).drop(number)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
