@@ -5,8 +5,10 @@
 2. Documents with equal shingle sets form one class; only classes go on.
 3. Classes that share a band are candidates.  Each is compared with the smallest
    and the largest class of the band, never with all, and the links found give
-   components.  What a band then still holds apart is compared across components,
-   inside the join condition, so only promising pairs become rows.
+   components.  Where a band still holds several, its members meet a fresh member of another
+   component, round by round, until a round finds no link; so a large group of near copies grows
+   together from a few pairs per member.  What is still apart then is compared in full, inside
+   the join condition, so only promising pairs become rows, each in the first band it shares.
 4. Candidates pass if their sizes and parity sketches leave room for a link and, for
    large sets, the similarity estimated from the packed signatures, corrected for low
    bits that agree by chance, comes near the threshold; a link counts only if the full
@@ -18,6 +20,7 @@ A pair at the threshold of 0.8 shares no band with a chance of 3 in a million.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -223,7 +226,14 @@ def near_duplicates(
     links = store.pin(_confirmed(pairs, sets, percent))
     found = linked_components(links)
 
-    more = store.pin(_confirmed(_across_components(members, marks, found, percent), sets, percent))
+    for number in count():
+        placed = store.pin(_bands_apart(members, found))
+        more = store.pin(_confirmed(_with_fresh_members(placed, marks, number, percent), sets, percent))
+        if not more.take(1):
+            break
+        links = store.pin(links.union(more))
+        found = linked_components(links)
+    more = store.pin(_confirmed(_across_components(placed, marks.join(classes.select("node", "bands"), "node"), percent), sets, percent))
     if more.take(1):
         found = linked_components(links.union(more))
 
@@ -247,26 +257,52 @@ def near_duplicates(
     return result
 
 
-def _across_components(members: DataFrame, marks: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+def _bands_apart(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members (``band``, ``node``, ``component``, ``main``) of bands that hold several components; ``main`` is the largest."""
+    placed = members.select("band", "node").join(found, "node", "left")
+    placed = placed.select("band", "node", F.coalesce("component", "node").alias("component"))
+    counts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"))
+    main = counts.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
+    return placed.join(main.where(F.col("components") > 1).select("band", "main"), "band")
+
+
+def _with_fresh_members(placed: DataFrame, marks: DataFrame, number: int, percent: int) -> DataFrame:
+    """Candidate pairs (a, b): each member with one of another component of its band, chosen anew in every round.
+
+    Members of the largest component meet one from outside it, all others one from inside.  The choice
+    is by one random order of all classes, so a member meets few different ones over all its bands.
+    """
+    order = F.xxhash64("node", F.lit(number))
+    is_main = F.col("component") == F.col("main")
+    chosen = placed.groupBy("band").agg(
+        F.min_by(F.when(is_main, F.col("node")), F.when(is_main, order)).alias("inside"),
+        F.min_by(F.when(~is_main, F.col("node")), F.when(~is_main, order)).alias("outside"),
+    )
+    other = F.when(is_main, F.col("outside")).otherwise(F.col("inside"))
+    pairs = placed.join(chosen, "band").select(F.least("node", other).alias("a"), F.greatest("node", other).alias("b")).distinct()
+    return (
+        pairs.join(marks.alias("x"), F.col("a") == F.col("x.node"))
+        .join(marks.alias("y"), (F.col("b") == F.col("y.node")) & _may_link("x", "y", percent))
+        .select("a", "b")
+    )
+
+
+def _across_components(placed: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs (a, b) that share a band but no component yet.
 
     The members of each band outside its largest component meet all members of the band
     in one join that tests the pair before it becomes a row.
     """
-    placed = members.select("band", "node").join(found, "node", "left")
-    placed = placed.select("band", "node", F.coalesce("component", "node").alias("component"))
-    counts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"))
-    main = counts.groupBy("band").agg(
-        F.max_by("component", "size").alias("main"), F.count(F.lit(1)).alias("components")
-    )
-    placed = placed.join(main.where(F.col("components") > 1), "band").join(marks, "node")
+    placed = placed.join(marks, "node")
     outside = placed.where(F.col("component") != F.col("main")).alias("x")
+    first_shared = F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0))
     return (
         outside.join(
             placed.alias("y"),
             (F.col("x.band") == F.col("y.band"))
             & (F.col("x.component") != F.col("y.component"))
-            & _may_link("x", "y", percent),
+            & _may_link("x", "y", percent)
+            & (first_shared == F.col("x.band")),
         )
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         .distinct()
@@ -278,8 +314,8 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     Of rows that repeat the same id and text one stays.
     """
-    kept = near_duplicates(docs, doc_id, text).where("kept").select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))
-    keyed = docs.withColumns({"__id": F.col(doc_id), "__key": F.xxhash64(F.col(text))}).dropDuplicates(["__id", "__key"])
-    kept = kept.distinct()
-    same = keyed["__id"].eqNullSafe(kept["__id"]) & (keyed["__key"] == kept["__key"])
-    return keyed.join(kept, same, "left_semi").drop("__id", "__key")
+    kept = near_duplicates(docs, doc_id, text).where("kept").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
+    # The whole row is one value, so its columns cannot meet the keys.
+    rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("key"), F.struct("*").alias("row")).dropDuplicates(["id", "key"])
+    same = rows["id"].eqNullSafe(kept["id"]) & (rows["key"] == kept["key"])
+    return rows.join(kept, same, "left_semi").select("row.*")

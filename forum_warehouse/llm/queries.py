@@ -37,7 +37,7 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its near-duplicate component over sets of four-word shingles."""
     found = near_duplicates(_table(spark, source_dir, "documents"), width=4)
-    return found.select("doc_id", "n_shingles", "component_id", "kept")
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:

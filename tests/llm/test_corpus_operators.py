@@ -70,6 +70,32 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_a_large_group_of_near_copies_needs_few_pairs(spark, monkeypatch):
+    from forum_warehouse.llm import near_duplicates as module
+
+    rnd = np.random.default_rng(7)
+    base, texts = _text(rnd, 300).split(), []
+    for _ in range(400):
+        copy = list(base)
+        # About as many edits as a link between two copies allows.
+        for place in rnd.choice(300, 6, replace=False):
+            copy[place] = "".join(rnd.choice(list("xyz"), 8))
+        texts.append(" ".join(copy))
+    sets = [_shingles(t, 5) for t in texts]
+    links = sum(100 * len(a & b) >= 80 * len(a | b) for i, a in enumerate(sets) for b in sets[:i])
+    pairs, confirmed = [], module._confirmed
+    monkeypatch.setattr(module, "_confirmed", lambda found, *rest: (pairs.append(found.count()), confirmed(found, *rest))[1])
+    got = near_duplicates(_docs(spark, texts)).collect()
+    group = list(range(400))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(a & b) >= 80 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+    assert sum(pairs) < 12 * len(texts), (pairs, links)
+
+
 def test_short_texts_with_one_word_more_are_linked(spark):
     # The low bits of these few shingles' minima hardly ever agree by chance.
     longer = ["gupe gusi dira gumi gumi bara gulo fora", "balo dipe cera hato dira folo cesi dinu", "hami bato dipe disi dilo celo gusi hasi"]
