@@ -64,10 +64,10 @@ def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     own = source.select("doc", "_text").mapInArrow(_own_pairs, "doc long, vw long, v long, w long, own int, own_v int, own_w int")
     counted = own.join(repeats, "doc", "left").withColumn("part", F.col("own") / F.coalesce("rows", F.lit(1)))
 
-    word_counts = store.pin(counted.groupBy("w").agg(F.round(F.sum("part")).cast("int").alias("word")))
+    word_counts = store.pin(counted.groupBy("w").agg(F.round(F.sum("part")).cast("long").alias("word")))
     total = word_counts.agg(F.sum("word")).first()[0] or 1
     words = broadcast_if_small(word_counts)
-    pair_counts = counted.groupBy("vw").agg(F.round(F.sum("part")).cast("int").alias("pair"))
+    pair_counts = counted.groupBy("vw").agg(F.round(F.sum("part")).cast("long").alias("pair"))
     known = own.join(words, "w").join(words.select(F.col("w").alias("v"), F.col("word").alias("context")), "v", "left")
     others = (F.col("word") - F.col("own_w")).alias("word"), (F.col("context") - F.col("own_v")).alias("context")
     known = known.select("doc", "vw", "own", *others).join(pair_counts, "vw")

@@ -22,7 +22,6 @@ from forum_warehouse.operators.relational import broadcast_if_small
 from forum_warehouse.session import IterationStore
 
 BUCKETS = 1 << 14
-SUMMING_TASKS = 16
 # Neighbouring trigrams overlap, so each counts for a third; a long text counts as this many.
 MOST_TRIGRAMS = 200
 # Chance that markup declares the right language, if it declares a known one.
@@ -45,24 +44,31 @@ def trigrams(text: bytes) -> np.ndarray:
 
 
 def fit_trigrams(docs: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = 20_000) -> tuple[list[str], np.ndarray]:
-    """Languages and their log trigram probabilities, from at most about ``max_rows`` labelled texts."""
+    """Languages and their log trigram probabilities.
+
+    About ``max_rows`` labelled texts are read in all, as many of each language as there are or as its share of them allows.
+    Counts are summed as rows, a language and a trigram each.
+    """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(256).collect()}
+    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(sizes)
-    share = min(1.0, max_rows / max(1, sum(sizes.values())))
+    # Rare languages are read whole, so that none is missed.
+    share = F.least(F.lit(1.0), F.lit(max_rows / max(1, len(sizes))) / F.col("size"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(languages), BUCKETS))
         for batch in batches:
-            for name, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                if name in sizes:
-                    total[languages.index(name)] += np.bincount(trigrams(text.encode()), minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
-
-    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
-    parts = picked.coalesce(SUMMING_TASKS).mapInArrow(count, "total binary").collect()
-    total = sum((np.frombuffer(p.total).reshape(len(languages), BUCKETS) for p in parts), np.zeros((len(languages), BUCKETS)))
-    total = total + 0.1
+            names, texts = batch["lang"].to_pylist(), batch["text"].to_pylist()
+            for name in sorted(set(names)):
+                found = np.concatenate([trigrams(text.encode()) for own, text in zip(names, texts) if own == name])
+                buckets, times = np.unique(found, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(buckets)), pa.array(buckets), pa.array(times)], ["lang", "bucket", "n"])
+
+    counted = docs.sparkSession.createDataFrame(list(sizes.items()), "lang string, size long")
+    picked = known.join(F.broadcast(counted), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share * (1 << 40))
+    sums = picked.select("lang", "text").mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    total = np.full((len(languages), BUCKETS), 0.1)
+    row = {name: i for i, name in enumerate(languages)}
+    total[np.array([row[name] for name in sums["lang"].to_pylist()], dtype=np.int64), sums["bucket"].to_numpy()] += sums["n"].to_numpy()
     return languages, np.log(total / total.sum(axis=1, keepdims=True))
 
 

@@ -75,7 +75,7 @@ def isotonic(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def _sampled(labels: DataFrame, max_rows: int) -> DataFrame:
     """At most about ``max_rows`` labelled ids, picked by a hash of the id."""
     share = min(1.0, max_rows / max(1, labels.count()))
-    return labels.where(F.pmod(F.xxhash64("label_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+    return labels.where(F.pmod(F.xxhash64("label_id"), F.lit(1 << 40)) < F.lit(int(share * (1 << 40))))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, doc_id: str, text: str, max_rows: int) -> DataFrame:

@@ -123,33 +123,41 @@ def fit_severity(
 ) -> SeverityModel:
     """Fit on at most about ``max_rows`` labelled documents, gathered as word hashes.
 
-    Labels above 1 are grades as given.  Where labels only tell toxic (1) from clean (0),
-    toxic texts with more than the median number of words that favour toxic texts get grade 2.  Without labelled texts of both kinds nothing
-    is toxic.  Null and empty texts have no evidence and are graded by the thresholds alone.
+    Labels are grades from 0, clean, upwards, and each grade seen gets a threshold; labels that only tell toxic
+    from clean give two grades.  Without labelled texts of both kinds nothing is toxic.  Null and empty texts
+    have no evidence and are graded by the thresholds alone.
+
+    Words are chosen by a grouped count over the labelled texts, so only the telling words of each
+    text, not whole texts, reach the driver.
     """
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = list(distinct_words(batch["text"]))
+            toxic = np.repeat(batch["label"].to_numpy(zero_copy_only=False) > 0, [len(t) for t in texts])
+            flat = np.concatenate([*texts, np.zeros(0, np.uint64)]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(flat), pa.array(toxic)], ["word", "toxic"])
+
+    sample = labelled_texts(docs, labels, label, doc_id, text, max_rows)
+    sizes = sample.agg(F.count_if(F.col("label") > 0).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")).first()
+    if not sizes.toxic or not sizes.clean:
+        return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([40.0]))
+    counts = sample.mapInArrow(words_of, "word long, toxic boolean").groupBy("word")
+    counts = counts.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+    ratio = (F.col("toxic") + 0.5) / (sizes.toxic + 1) / ((F.col("clean") + 0.5) / (sizes.clean + 1))
+    telling = counts.where((ratio >= LEAST_RATIO) & (F.col("toxic") * F.log(ratio) >= LEAST_SUPPORT)).select("word").toArrow()
+    words = np.sort(telling["word"].to_numpy().view(np.uint64))
+
+    def telling_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [words.tobytes() for words in distinct_words(batch["text"])]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch["label"]], ["words", "label"])
-
-    sample = labelled_texts(docs, labels, label, doc_id, text, max_rows).mapInArrow(hashed, "words binary, label double")
-    sample = sample.toArrow()
-    grades = np.array(sample["label"].to_numpy(), dtype=np.int64)
-    if not grades.any() or grades.all():
-        return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([40.0, 41.0]))
-    texts = [np.frombuffer(words, dtype=np.uint64) for words in sample["words"].to_pylist()]
-    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    words, features, held = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
-    toxic = np.bincount(features, grades[rows] > 0, minlength=len(words))
-    shares = (toxic + 0.5) / ((grades > 0).sum() + 1), (held - toxic + 0.5) / ((grades == 0).sum() + 1)
-    ratio = shares[0] / shares[1]
-    telling = (ratio >= LEAST_RATIO) & (toxic * np.log(ratio) >= LEAST_SUPPORT)
-    rows, features = rows[telling[features]], (np.cumsum(telling) - 1)[features[telling[features]]]
-    words = words[telling]
-    if grades.max() == 1:
-        marks = np.bincount(rows, minlength=len(grades))
-        grades = grades + ((grades == 1) & (marks > np.median(marks[grades == 1])))
-    weights, thresholds = fit_ordinal(rows, features, len(words), grades, int(grades.max()) + 1)
+            held = [np.flatnonzero(np.isin(words, own, assume_unique=True)).tolist() for own in distinct_words(batch["text"])]
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.int64())), batch["label"]], ["features", "label"])
+
+    texts = sample.mapInArrow(telling_words, "features array<long>, label double").toArrow()
+    # Grades without a text would leave their thresholds open.
+    grades = np.unique(texts["label"].to_numpy(), return_inverse=True)[1]
+    features = texts["features"].to_pylist()
+    rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
+    weights, thresholds = fit_ordinal(rows, np.array([x for f in features for x in f], dtype=np.int64), len(words), grades, int(grades.max()) + 1)
     used = weights != 0
     return SeverityModel(words[used], weights[used], thresholds)

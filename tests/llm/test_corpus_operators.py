@@ -221,7 +221,7 @@ def test_severity_rises_with_marked_words(spark):
     # "vrax" and "zolk" stand for insults.
     texts = [_text(rnd, 60) + (" vrax" if i % 4 == 0 else "") + (" zolk" if i % 16 == 0 else "") for i in range(400)] + [None, ""]
     docs = _docs(spark, texts)
-    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    labels = spark.createDataFrame([(i, (i % 4 == 0) + (i % 16 == 0)) for i in range(200)], "doc_id long, toxic int")
     found = docs.select("doc_id", fit_severity(docs, labels).severity(F.col("text")).alias("s")).collect()
     grades = {r.doc_id: r.s for r in found}
     assert all((grades[i].toxic >= 0.5) == (i % 4 == 0) for i in range(200, 400))
@@ -241,6 +241,33 @@ def test_longest_url_rule_decides(spark):
     assert {r.verdict for r in rows} <= {"allow", "block"}
 
 
+def test_given_grades_each_get_a_threshold(spark):
+    rnd = np.random.default_rng(12)
+    # Made-up words that mark how severe a text is.
+    marks = [[], ["vexing"], ["vexing", "vicious", "hateful"]]
+    texts = [" ".join([_text(rnd, 40), *marks[i % 3]]) for i in range(600)]
+    docs = _docs(spark, [*texts, None, ""])
+    labels = spark.createDataFrame([(i, i % 3) for i in range(300)], "doc_id long, toxic int")
+    model = fit_severity(docs, labels)
+    found = {r.doc_id: r.s for r in docs.select("doc_id", model.severity(F.col("text")).alias("s")).collect()}
+    assert len(model.thresholds) == 2 and [found[i].grade for i in range(300, 600)] == [i % 3 for i in range(300, 600)]
+    assert found[300].expected < found[301].expected < found[302].expected
+    assert found[600] == found[601]
+    assert len(fit_severity(docs, labels.where("toxic < 2")).thresholds) == 1
+    assert not docs.limit(0).select(model.severity(F.col("text"))).collect()
+
+
+def test_no_language_is_too_rare(spark):
+    rnd = np.random.default_rng(13)
+    # 300 made-up languages, each with letters of its own.
+    alphabets = [[chr(0x4E00 + 20 * i + j) for j in range(20)] for i in range(300)]
+    texts = [[" ".join("".join(rnd.choice(letters, 4)) for _ in range(30)) for _ in range(2)] for letters in alphabets]
+    docs = spark.createDataFrame([(t[0], f"l{i:03}") for i, t in enumerate(texts) for _ in range(1 + i % 2)], "text string, lang string")
+    pages = spark.createDataFrame([(i, None, f"<p>{t[1]}</p>") for i, t in enumerate(texts)], "page_id long, url string, html string")
+    found = {r.page_id: r.lang for r in page_languages(pages, docs).collect()}
+    assert found == {i: f"l{i:03}" for i in range(300)}
+
+
 def test_page_language_fuses_text_markup_and_host(spark):
     docs = spark.createDataFrame([("the cat and the hat", "en"), ("der hund und die katze", "de"), (None, "fr"), ("x", None)], "text string, lang string")
     rows = [(i, "http://a.example/1", "<html><body>der hund und die katze ist hier</body></html>") for i in range(6)]
