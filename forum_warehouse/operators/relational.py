@@ -82,6 +82,22 @@ def sort_rows(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
     return df.orderBy(*cols)
 
 
+def join_with_common_key(df: DataFrame, dimension: DataFrame, key: str, dim_key: str, common: str, spread: str) -> DataFrame:
+    """Left join to a dimension when many rows of ``df`` hold the one key ``common``.
+
+    Those rows meet their dimension row as a broadcast of that row alone, so they need no shuffle to one task; in the
+    shuffle join for all other keys they, and rows without a key, are dealt out by the column ``spread``.
+    """
+    attributes = [c for c in dimension.columns if c != dim_key]
+    one = F.broadcast(dimension.where(F.col(dim_key) == common).select(F.col(dim_key).alias("_common"), *[F.col(c).alias(f"_common_{c}") for c in attributes]))
+    # No key starts with a NUL character.
+    apart = F.concat(F.lit("\x00"), F.coalesce(F.col(spread).cast("string"), F.lit("")))
+    dealt = F.when(F.col(key) != common, F.col(key)).otherwise(apart)
+    joined = df.withColumn("_dealt", dealt).join(dimension.where(F.col(dim_key) != common), F.col("_dealt") == F.col(dim_key), "left")
+    joined = joined.join(one, F.col(key) == F.col("_common"), "left")
+    return joined.select(*[F.col(c) for c in df.columns], *[F.coalesce(c, f"_common_{c}").alias(c) for c in attributes])
+
+
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[str | Column] | None = None) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order (any ``n`` rows without one)."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -27,7 +27,7 @@ def approx_distinct_creators(captures: DataFrame, rsd: float = DISTINCT_RSD) ->
 
 def approx_score_quantiles(captures: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median, 90th and 99th percentile of final post scores per community."""
-    final = final_readings(captures)
+    final = final_readings(captures, "subreddit_id")
     q = F.percentile_approx("score", [0.5, 0.9, 0.99], accuracy)
     return final.groupBy("subreddit_id").agg(F.count(F.lit(1)).alias("posts"), q.alias("q")).select(
         "subreddit_id", "posts", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")

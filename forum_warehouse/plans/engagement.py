@@ -27,8 +27,8 @@ from forum_warehouse.plans.ingest import processed_posts
 from forum_warehouse.schemas import COUNTRY_COLUMNS
 
 # Observation fields used as final tie-breakers after the documented preference
-# order, so the chosen reading never depends on task order.
-_TIE_BREAK = ["subreddit_id", "author_fullname", "title", "domain", "is_video", "over_18", "gilded", "url"]
+# order, so the chosen reading never depends on task order; the widest come last.
+_TIE_BREAK = ["subreddit_id", "author_fullname", "domain", "is_video", "over_18", "gilded", "media_type", "title", "url"]
 
 def _observations(captures: DataFrame, required: Sequence[str] = ("name", "subreddit_id")) -> DataFrame:
     """Captures with a payload and the required observation fields present, flattened."""
@@ -57,14 +57,18 @@ def _observations(captures: DataFrame, required: Sequence[str] = ("name", "subre
     )
 
 
-def final_readings(captures: DataFrame) -> DataFrame:
+def final_readings(captures: DataFrame, *columns: str) -> DataFrame:
     """Each post's final reading: its row with the latest (capture_date, capture_hour),
     ties by largest score, then most comments.  Rows without payload, post id or
-    community id are ignored."""
-    obs = _observations(captures)
-    order = ["capture_date", "capture_hour", "score", "num_comments"] + _TIE_BREAK + ["media_type"]
+    community id are ignored.
+
+    ``columns`` names the observation fields wanted besides these, by default all; fields after the last
+    of them in tie-break order are neither read nor shuffled.
+    """
+    last = max(map(_TIE_BREAK.index, columns), default=len(_TIE_BREAK) - 1)
+    order = ["capture_date", "capture_hour", "score", "num_comments", *_TIE_BREAK[: last + 1]]
     best = F.max(F.struct(*[F.col(c) for c in order])).alias("r")
-    return obs.groupBy("name").agg(best).select(
+    return _observations(captures).groupBy("name").agg(best).select(
         F.col("name").alias("post_id"), *[F.col(f"r.{c}").alias(c) for c in order]
     )
 
@@ -140,7 +144,7 @@ def top_posts_per_community(captures: DataFrame, k: int = 10) -> DataFrame:
     The per-community row limit is applied map-side before the shuffle, so a
     hot community ships only its local top ``k`` rows per task.
     """
-    final = final_readings(captures)
+    final = final_readings(captures, "title")
     w = Window.partitionBy("subreddit_id").orderBy(F.col("score").desc_nulls_last(), F.col("post_id").asc())
     ranked = final.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(
@@ -245,7 +249,7 @@ def creator_leaderboard(captures: DataFrame) -> DataFrame:
     Totals are summed in two partial-aggregating steps (creator and community,
     then creator), and the rank runs over distinct totals, never in one task.
     """
-    final = final_readings(captures).withColumn("creator_id", fill_unknown_creator("author_fullname"))
+    final = final_readings(captures, "author_fullname").withColumn("creator_id", fill_unknown_creator("author_fullname"))
     per_community = final.groupBy("creator_id", "subreddit_id").agg(
         F.count(F.lit(1)).alias("posts"), F.sum("score").alias("total"), F.max("score").alias("best")
     )
@@ -294,7 +298,7 @@ def creator_retention(captures: DataFrame, days: int = 7) -> DataFrame:
 
 def domain_share(captures: DataFrame) -> DataFrame:
     """Share of each community's posts linking to each domain, ranked within the community."""
-    final = final_readings(captures)
+    final = final_readings(captures, "domain")
     counts = final.groupBy("subreddit_id", "domain").agg(F.count(F.lit(1)).alias("posts"))
     total = F.sum("posts").over(Window.partitionBy("subreddit_id"))
     order = Window.partitionBy("subreddit_id").orderBy(F.col("posts").desc(), F.col("domain").asc_nulls_last())
@@ -313,7 +317,7 @@ def _share(cond: Column) -> Column:
 
 def community_content_mix(captures: DataFrame) -> DataFrame:
     """Per community, shares of video, adult, self, media and gilded posts by final reading."""
-    final = final_readings(captures)
+    final = final_readings(captures, "media_type")
     return final.groupBy("subreddit_id").agg(
         F.count(F.lit(1)).alias("posts"),
         _share(F.col("is_video")).alias("video_share"),
@@ -600,7 +604,7 @@ def post_sample_by_community(captures: DataFrame, fraction: float = 0.01, seed:
     range partitioning, so a community holding a third of all posts is still
     split across tasks.
     """
-    population = final_readings(captures).select("post_id", "subreddit_id")
+    population = final_readings(captures, "subreddit_id").select("post_id", "subreddit_id")
     keyed = population.withColumn("_key", F.xxhash64(F.col("post_id"), F.lit(seed)))
     sizes = broadcast_if_small(
         population.groupBy("subreddit_id").agg(F.ceil(F.count(F.lit(1)) * F.lit(fraction)).alias("_take"))

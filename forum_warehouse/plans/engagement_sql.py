@@ -26,8 +26,8 @@ final AS (
     SELECT *, row_number() OVER (
       PARTITION BY name ORDER BY capture_date DESC, capture_hour DESC, score DESC NULLS LAST,
       num_comments DESC NULLS LAST, subreddit_id DESC NULLS LAST, author_fullname DESC NULLS LAST,
-      title DESC NULLS LAST, domain DESC NULLS LAST, is_video DESC NULLS LAST, over_18 DESC NULLS LAST,
-      gilded DESC NULLS LAST, url DESC NULLS LAST, media_type DESC NULLS LAST) AS rn
+      domain DESC NULLS LAST, is_video DESC NULLS LAST, over_18 DESC NULLS LAST, gilded DESC NULLS LAST,
+      media_type DESC NULLS LAST, title DESC NULLS LAST, url DESC NULLS LAST) AS rn
     FROM obs
   ) WHERE rn = 1
 )"""

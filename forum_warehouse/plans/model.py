@@ -14,6 +14,7 @@ from forum_warehouse.functions.columns import (
 from forum_warehouse.operators.relational import (
     broadcast_if_small,
     filter_day,
+    join_with_common_key,
     latest_per_key,
     row_positions,
 )
@@ -25,6 +26,7 @@ from forum_warehouse.schemas import (
     POSTS_SNAPSHOT,
     SUBREDDITS_DIM,
     SUBREDDITS_SNAPSHOT,
+    UNKNOWN_CREATOR,
     conform,
 )
 
@@ -200,11 +202,12 @@ def star_join(
     )
     p = posts.select(F.col("post_id").alias("_p_key"), "title", "domain", "over_18")
     d = broadcast_if_small(dates.select(F.col("date").alias("_d_key"), "day_name", "is_united_state_holiday"))
+    # Posts of deleted creators all share one creator id.
     joined = (
-        fact.join(c, fact["creator_id"] == c["_c_key"], "left")
-        .join(s, fact["subreddit_id"] == s["_s_key"], "left")
-        .join(p, fact["post_id"] == p["_p_key"], "left")
-        .join(d, fact["created_at"] == d["_d_key"], "left")
+        join_with_common_key(fact, c, "creator_id", "_c_key", UNKNOWN_CREATOR, spread="event_id")
+        .join(s, F.col("subreddit_id") == F.col("_s_key"), "left")
+        .join(p, F.col("post_id") == F.col("_p_key"), "left")
+        .join(d, F.col("created_at") == F.col("_d_key"), "left")
     )
     return joined.select(
         "event_id",

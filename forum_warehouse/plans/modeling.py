@@ -87,7 +87,7 @@ def popularity_features(captures: DataFrame, high_score_quantile: float = HIGH_S
     ``label`` is 1 when the final score reaches the given quantile of all final
     scores; ``holdout`` marks the evaluation share of posts by a hash of the id.
     """
-    final = final_readings(captures).select("post_id", "subreddit_id", F.col("score").alias("final_score"))
+    final = final_readings(captures, "subreddit_id").select("post_id", "subreddit_id", F.col("score").alias("final_score"))
     threshold = final.agg(F.percentile_approx("final_score", high_score_quantile, 10_000)).scalar()
     first = first_captures(captures)
     feats = first.select(
@@ -146,7 +146,7 @@ def title_topic_clusters(captures: DataFrame, topics: int = 12, seed: int = 7, t
     Titles left without any term (only emoji or common words) keep their row with
     a NULL topic.
     """
-    posts = final_readings(captures).select("post_id", "subreddit_id", F.coalesce("title", F.lit("")).alias("title"))
+    posts = final_readings(captures, "title").select("post_id", "subreddit_id", F.coalesce("title", F.lit("")).alias("title"))
     words = Pipeline(
         stages=[
             RegexTokenizer(inputCol="title", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),

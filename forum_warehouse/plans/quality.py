@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forum_warehouse.functions.dates import date_spine
-from forum_warehouse.operators.relational import broadcast_if_small
+from forum_warehouse.operators.relational import broadcast_if_small, join_with_common_key
+from forum_warehouse.schemas import UNKNOWN_CREATOR
 
 # Comparisons a scalar check may use; all are strict.
 OPERATIONS = ("=", ">", "<")
@@ -299,10 +300,10 @@ def orphan_audit(
     d = broadcast_if_small(marks(dates, "date", "d"))
     keys = fact.select("creator_id", "subreddit_id", "post_id", "created_at")
     joined = (
-        keys.join(c, keys["creator_id"] == c["_c_key"], "left")
-        .join(s, keys["subreddit_id"] == s["_s_key"], "left")
-        .join(p, keys["post_id"] == p["_p_key"], "left")
-        .join(d, keys["created_at"] == d["_d_key"], "left")
+        join_with_common_key(keys, c, "creator_id", "_c_key", UNKNOWN_CREATOR, spread="post_id")
+        .join(s, F.col("subreddit_id") == F.col("_s_key"), "left")
+        .join(p, F.col("post_id") == F.col("_p_key"), "left")
+        .join(d, F.col("created_at") == F.col("_d_key"), "left")
     )
     agg = joined.agg(
         *[F.count_if(F.col(f"_{a}_hit").isNull()).alias(fk) for fk, a in [("creator_id", "c"), ("subreddit_id", "s"), ("post_id", "p"), ("created_at", "d")]]

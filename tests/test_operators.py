@@ -9,8 +9,11 @@ from pyspark.sql import types as T
 
 from forum_warehouse.functions import columns as cols
 from forum_warehouse.operators.relational import (
+    broadcast_if_small,
     competition_rank,
+    join_with_common_key,
     latest_per_key,
+    measured_bytes,
     row_positions,
 )
 
@@ -108,3 +111,20 @@ def test_identical_rows_spread_over_ranges_and_number_uniquely(spark):
     assert biggest < 1000
     got = row_positions(df, order, group="g", out="pos")
     assert sorted(r.pos for r in got.collect()) == list(range(3000))
+
+
+def test_join_with_a_common_key_equals_a_left_join(spark):
+    fact = spark.createDataFrame([(i, None if i % 7 == 0 else "common" if i % 2 else f"k{i % 5}") for i in range(100)], "id int, k string")
+    dim = spark.createDataFrame([("common", 1, None), ("k0", None, "b"), ("k1", 3, "c"), ("other", 4, "d")], "key string, a int, b string")
+    got = join_with_common_key(fact, dim, "k", "key", "common", spread="id")
+    plain = fact.join(dim, fact["k"] == dim["key"], "left").select("id", "k", "a", "b")
+    assert got.columns == plain.columns and sorted(map(str, got.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_a_side_is_broadcast_by_its_measured_size(spark):
+    wide = spark.range(100).selectExpr("id", "sequence(1, 100000) AS numbers", "map('k', array(repeat('x', 100))) AS texts")
+    rows, size = measured_bytes(wide)
+    assert rows == 100 and 80_000_000 < size < 81_000_000
+    assert measured_bytes(wide.limit(0)) == (0, 0)
+    for df, hinted in ((wide, False), (wide.select("id", "texts"), True)):
+        assert ("broadcast" in broadcast_if_small(df)._jdf.queryExecution().logical().toString().lower()) == hinted

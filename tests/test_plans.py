@@ -28,6 +28,15 @@ def test_scan_reads_only_needed_leaves(spark, sf0001):
     assert "ReadSchema: struct<capture_date:string,capture_hour:int,data:struct<subreddit_id:string,subreddit_subscribers:bigint>>" in plan
 
 
+def test_final_readings_read_no_wide_field_that_is_not_wanted(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = _plan(engagement.creator_leaderboard(read_input(spark, sf0001, "post_captures")).select("creator_id", "posts"))
+    final = _plan(engagement.final_readings(read_input(spark, sf0001, "post_captures"), "author_fullname"))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "creator_id" in plan
+    assert "author_fullname:string" in final and "title:string" not in final and "url:string" not in final
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, sf0001):
     plan = _plan(engagement.top_posts_per_community(read_input(spark, sf0001, "post_captures")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
