@@ -5,10 +5,10 @@
 2. Documents with equal shingle sets form one class; only classes go on.
 3. Classes that share a band are candidates.  Each is compared with the smallest
    and the largest class of the band, never with all, and the links found give
-   components.  Where a band still holds several, its members meet a fresh member of another
-   component, round by round, until a round finds no link; so a large group of near copies grows
-   together from a few pairs per member.  What is still apart then is compared in full, inside
-   the join condition, so only promising pairs become rows, each in the first band it shares.
+   components.  Where a band still holds several, those outside its largest component meet a few
+   random members of it, so a large group of near copies grows together from a few pairs per
+   member.  What is still apart then is compared in full, inside the join condition, so only
+   promising pairs become rows, each in the first band it shares.
 4. Candidates pass if their sizes and parity sketches leave room for a link and, for
    large sets, the similarity estimated from the packed signatures, corrected for low
    bits that agree by chance, comes near the threshold; a link counts only if the full
@@ -20,7 +20,6 @@ A pair at the threshold of 0.8 shares no band with a chance of 3 in a million.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +40,8 @@ _PARITY = [f"q{i}" for i in range(16)]
 # Two sets with fewer shingles in all are not estimated: their low bits may never agree by chance,
 # and the parity sketches, not yet full, tell them apart as well.
 ESTIMATED_SHINGLES = 2000
+# Members of its band's largest component that a class outside it meets before the full comparison.
+FRESH_MEMBERS = 8
 # How far the estimate may fall below the threshold, in standard deviations.
 ESTIMATE_DEVIATIONS = 6
 
@@ -226,13 +227,11 @@ def near_duplicates(
     links = store.pin(_confirmed(pairs, sets, percent))
     found = linked_components(links)
 
-    for number in count():
-        placed = store.pin(_bands_apart(members, found))
-        more = store.pin(_confirmed(_with_fresh_members(placed, marks, number, percent), sets, percent))
-        if not more.take(1):
-            break
-        links = store.pin(links.union(more))
+    fresh = store.pin(_confirmed(_with_fresh_members(_bands_apart(members, found), marks, percent), sets, percent))
+    if fresh.take(1):
+        links = store.pin(links.union(fresh))
         found = linked_components(links)
+    placed = store.pin(_bands_apart(members, found))
     more = store.pin(_confirmed(_across_components(placed, marks.join(classes.select("node", "bands"), "node"), percent), sets, percent))
     if more.take(1):
         found = linked_components(links.union(more))
@@ -266,20 +265,16 @@ def _bands_apart(members: DataFrame, found: DataFrame) -> DataFrame:
     return placed.join(main.where(F.col("components") > 1).select("band", "main"), "band")
 
 
-def _with_fresh_members(placed: DataFrame, marks: DataFrame, number: int, percent: int) -> DataFrame:
-    """Candidate pairs (a, b): each member with one of another component of its band, chosen anew in every round.
+def _with_fresh_members(placed: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (a, b): each class outside its band's largest component with ``FRESH_MEMBERS`` random ones inside.
 
-    Members of the largest component meet one from outside it, all others one from inside.  The choice
-    is by one random order of all classes, so a member meets few different ones over all its bands.
+    They are the first ones in as many random orders of all classes, so a class meets nearly the same few in all its bands.
     """
-    order = F.xxhash64("node", F.lit(number))
     is_main = F.col("component") == F.col("main")
-    chosen = placed.groupBy("band").agg(
-        F.min_by(F.when(is_main, F.col("node")), F.when(is_main, order)).alias("inside"),
-        F.min_by(F.when(~is_main, F.col("node")), F.when(~is_main, order)).alias("outside"),
-    )
-    other = F.when(is_main, F.col("outside")).otherwise(F.col("inside"))
-    pairs = placed.join(chosen, "band").select(F.least("node", other).alias("a"), F.greatest("node", other).alias("b")).distinct()
+    orders = [F.when(is_main, F.xxhash64("node", F.lit(i))) for i in range(FRESH_MEMBERS)]
+    chosen = placed.groupBy("band").agg(F.array(*[F.min_by("node", order) for order in orders]).alias("inside"))
+    pairs = placed.where(~is_main).join(chosen, "band").select("node", F.explode("inside").alias("other"))
+    pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     return (
         pairs.join(marks.alias("x"), F.col("a") == F.col("x.node"))
         .join(marks.alias("y"), (F.col("b") == F.col("y.node")) & _may_link("x", "y", percent))
