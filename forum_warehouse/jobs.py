@@ -15,7 +15,9 @@ from forum_warehouse.plans import (
     approximate,
     calendar,
     capture_audit,
+    change_feed,
     checked_build,
+    early_signals,
     engagement,
     ingest,
     landing_reports,
@@ -233,6 +235,13 @@ def creators_dim_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh_plans.read_creators_version(wh, previous)
 
 
+def dimension_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each run day adds to, changes in or drops from the three dimensions, from the stored feeds."""
+    out = new_run_dir(spark, "change_feeds")
+    change_feed.store_change_feeds(_Model(spark, source_dir).logs, out)
+    return change_feed.change_summary(spark, out)
+
+
 # Warehouse runs ----------------------------------------------------------------
 
 
@@ -542,6 +551,16 @@ def daily_engagement_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return engagement.daily_engagement_rollup(_Model(spark, source_dir).post_fact())
 
 
+def rising_posts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each post's score stands, hour by hour, among posts of its community at the same age."""
+    return early_signals.rising_posts(_captures(spark, source_dir))
+
+
+def post_creation_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known of each post's creator and community when it was created."""
+    return early_signals.post_creation_context(_captures(spark, source_dir))
+
+
 def subscriber_history_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validity intervals of community states."""
     return engagement.subscriber_history_intervals(model.subreddits_snapshot(_logs(spark, source_dir)))

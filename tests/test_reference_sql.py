@@ -8,6 +8,8 @@ from forum_warehouse import jobs, operator_jobs
 from forum_warehouse.plans import (
     calendar_sql,
     capture_audit_sql,
+    change_feed_sql,
+    early_signals_sql,
     engagement_sql,
     landing_reports_sql,
     model_sql,
@@ -72,6 +74,9 @@ CASES = {
     "trending_title_words": (jobs.trending_title_words, trends_sql.TRENDING_TITLE_WORDS_SQL),
     "community_subscriber_anomalies": (jobs.community_subscriber_anomalies, trends_sql.COMMUNITY_SUBSCRIBER_ANOMALIES_SQL),
     "community_first_week": (jobs.community_first_week, trends_sql.COMMUNITY_FIRST_WEEK_SQL),
+    "dimension_change_feed": (jobs.dimension_change_feed, change_feed_sql.DIMENSION_CHANGE_FEED_SQL),
+    "rising_posts": (jobs.rising_posts, early_signals_sql.RISING_POSTS_SQL),
+    "post_creation_context": (jobs.post_creation_context, early_signals_sql.POST_CREATION_CONTEXT_SQL),
     "similar_communities": (jobs.similar_communities, engagement_sql.SIMILAR_COMMUNITIES_SQL),
 }
 
