@@ -28,8 +28,8 @@ from forum_warehouse.plans.engagement import final_readings
 HOLDOUT_SHARE = 0.2
 # A score is high when it reaches this quantile of all final scores.
 HIGH_SCORE_QUANTILE = 0.9
-# Places that title words are hashed to; words that share one count as the same word in clustering.
-TITLE_FEATURES = 1 << 18
+# Places that title words are hashed to; cluster centres hold a number for each and pass through the driver.
+TITLE_FEATURES = 1 << 14
 
 _FEATURES = [
     "log_score",
@@ -141,7 +141,8 @@ def title_topic_clusters(captures: DataFrame, topics: int = 12, seed: int = 7, t
 
     Titles are lower-cased and split on non-letters, common English words are
     removed, and TF-IDF vectors of hashed words are clustered with cosine k-means,
-    so every word counts, however rare.  A topic's terms are the words with the
+    so every word counts, however rare.  Each word is hashed to two places: a rare word
+    that shares one with a common word keeps its weight in the other.  A topic's terms are the words with the
     largest number of its titles, weighted by their rarity among all titles.
     Titles left without any term (only emoji or common words) keep their row with
     a NULL topic.
@@ -151,10 +152,10 @@ def title_topic_clusters(captures: DataFrame, topics: int = 12, seed: int = 7, t
         stages=[
             RegexTokenizer(inputCol="title", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
             StopWordsRemover(inputCol="tokens", outputCol="words"),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=TITLE_FEATURES),
         ]
-    )
-    vectors = words.fit(posts).transform(posts)
+    ).fit(posts).transform(posts)
+    twice = F.concat("words", F.transform("words", lambda word: F.concat(word, F.lit(" again"))))
+    vectors = HashingTF(inputCol="places", outputCol="tf", numFeatures=TITLE_FEATURES).transform(words.withColumn("places", twice))
     with_terms = vectors.where(F.size("words") > 0)
     # A word of every title has no weight; a tiny one keeps titles of such words alone from being zero vectors.
     weights = IDF(inputCol="tf").fit(vectors).idf.toArray().clip(min=1e-9)
