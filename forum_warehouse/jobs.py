@@ -8,6 +8,8 @@ what they read back or a report of what they did.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -419,17 +421,24 @@ def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def sql_transform(spark: SparkSession, source_dir: str) -> DataFrame:
     """A parameterised user query over the warehouse for the latest day, stored whole and read back."""
     m = _Model(spark, source_dir)
-    for name, df in {"post_fact": m.post_fact(), "subreddits_d": m.subreddits_d()}.items():
-        df.createOrReplaceGlobalTempView(name)
+    out = new_run_dir(spark, "sql_transform")
+    # Views are seen by the whole application, so each run names its own.
+    views = f"run_{uuid.uuid4().hex}"
+    tables = {f"{views}_post_fact": m.post_fact(), f"{views}_subreddits_d": m.subreddits_d()}
     query = (
         "SELECT f.subreddit_id, d.name, count(*) AS facts, sum(f.score) AS score "
-        "FROM IDENTIFIER(:schema || '.post_fact') f "
-        "LEFT JOIN IDENTIFIER(:schema || '.subreddits_d') d ON f.subreddit_id = d.subreddit_id "
+        "FROM IDENTIFIER(:schema || '_post_fact') f "
+        "LEFT JOIN IDENTIFIER(:schema || '_subreddits_d') d ON f.subreddit_id = d.subreddit_id "
         "WHERE f.dt = :ds GROUP BY f.subreddit_id, d.name"
     )
-    result = run_sql_transform(spark, query, schema="global_temp", ds=m.ds)
-    out = new_run_dir(spark, "sql_transform")
-    replace_table(result, out, sort_by=["subreddit_id"])
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceGlobalTempView(name)
+        result = run_sql_transform(spark, query, schema=f"global_temp.{views}", ds=m.ds)
+        replace_table(result, out, sort_by=["subreddit_id"])
+    finally:
+        for name in tables:
+            spark.catalog.dropGlobalTempView(name)
     return spark.read.parquet(out)
 
 
