@@ -107,7 +107,7 @@ def url_verdicts(
         known = parts.join(broadcast_if_small(suffixes), "suffix", "left")
         statistics = F.array(F.coalesce("bad_suffix", F.lit(share)), F.coalesce("suffix_urls", F.lit(0.0)))
         known = known.withColumn("features", array_to_vector(F.concat("lexical", statistics)))
-        picked = F.pmod(F.xxhash64("url"), F.lit(1 << 40)) < F.lit(int(min(1.0, max_rows / count) * 1_000_000))
+        picked = F.pmod(F.xxhash64("url"), F.lit(1 << 40)) < F.lit(int(min(1.0, max_rows / count) * (1 << 40)))
         sample = store.pin(known.where(F.col("blocked").isNotNull() & picked).select("features", "blocked").coalesce(SAMPLE_TASKS))
         kinds = sample.agg(F.countDistinct("blocked")).first()[0]
         if kinds < 2:

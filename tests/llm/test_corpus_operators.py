@@ -241,6 +241,16 @@ def test_longest_url_rule_decides(spark):
     assert {r.verdict for r in rows} <= {"allow", "block"}
 
 
+def test_trees_learn_from_rules_to_judge_other_urls(spark):
+    # Made-up addresses: blocked ones have deep numeric paths, allowed ones a single word.
+    deep, plain = "http://{}/x/{}/7/1/9/4/2/8?a=1&b=2", "http://{}/x/word{}"
+    urls = [(deep if i % 2 else plain).format(("bad.net" if i % 2 else "good.net") if i < 400 else "other.net", i) for i in range(440)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r for r in url_verdicts(pages, ["good.net/"], ["bad.net/"], trees=2).collect()}
+    assert all(found[i].rule is None for i in range(400, 440))
+    assert [found[i].verdict for i in range(400, 440)] == ["allow", "block"] * 20
+
+
 def test_given_grades_each_get_a_threshold(spark):
     rnd = np.random.default_rng(12)
     # Made-up words that mark how severe a text is.
