@@ -131,7 +131,8 @@ def top_inner_products(
     queries, _ = _blocks(clean.where("query"), BLOCK_QUERIES, "query")
     # Every block of queries goes to every block of vectors.
     queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))))
-    pairs = blocks.join(queries, ["dims", "block"]).select(
+    # Their copies grow with the square of the table, so they are shuffled, never broadcast.
+    pairs = blocks.join(queries.hint("merge"), ["dims", "block"]).select(
         F.col("all_ids").alias("ids"), F.flatten("all_vectors").alias("vectors"), F.col("query_ids"), F.flatten("query_vectors").alias("queries")
     )
     found = pairs.mapInArrow(_searched(k), "query_id long, vec_id long, score long")

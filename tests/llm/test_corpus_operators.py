@@ -329,6 +329,15 @@ def test_top_inner_products_match_all_scores(spark, k):
     assert found == expected
 
 
+def test_vector_search_broadcasts_no_blocks(spark):
+    table = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(50)], "vec_id long, embedding array<float>")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        assert top_inner_products(table, F.col("vec_id") % 10 == 0, k=3).count() == 15
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
