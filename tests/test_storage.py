@@ -86,6 +86,7 @@ def test_bad_csv_line_fails_the_load(spark, tmp_dir):
 def test_raw_json_round_trip_and_truncated_file(spark, tmp_dir):
     caps = golden(spark)
     landing.raw_landing_write(caps, f"{tmp_dir}/raw")
+    assert {p.suffix for p in Path(tmp_dir, "raw").rglob("part-*")} == {".gz"}
     back = landing.json_scan(spark, f"{tmp_dir}/raw")
     assert back.count() == 7
     assert ingest.processed_posts(back).count() == ingest.processed_posts(caps).count()
