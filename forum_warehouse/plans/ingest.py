@@ -15,14 +15,16 @@ def flatten_fields(raw: DataFrame, data_col: str = "data") -> list[Column]:
     return [F.col(f"{data_col}.{path}").alias(name) for path, name in LEAF_PATHS]
 
 
-def processed_posts(raw: DataFrame, ds: str | None = None, day_col: str = "capture_date") -> DataFrame:
-    """Flatten raw captures, stamp the capture day as ``date`` and drop exact duplicates.
+# Rows of one day, community and post lie together in the processed table.
+DAY_ORDER = ["date", "subreddit_id", "name"]
+
+
+def flat_posts(raw: DataFrame, ds: str | None = None, day_col: str = "capture_date") -> DataFrame:
+    """Flatten raw captures and stamp the capture day as ``date``; duplicates stay.
 
     With ``ds`` only that day is read (a pushed-down filter, or a constant
     stamp when the input is one day's files without a day column); without it
-    every day present is processed, each as its own day.  Duplicates are rows
-    equal on all 36 columns with NULLs equal, removed by a hash aggregate that
-    combines map-side first.
+    every day present is processed, each as its own day.
     """
     if day_col in raw.columns:
         rows = raw if ds is None else raw.where(F.col(day_col) == F.lit(ds))
@@ -31,7 +33,18 @@ def processed_posts(raw: DataFrame, ds: str | None = None, day_col: str = "captu
         rows, day = raw, F.lit(ds)
     else:
         raise ValueError(f"input has no {day_col!r} column; pass the run day as ds")
-    return rows.select(*flatten_fields(rows), day.cast("string").alias("date")).dropDuplicates()
+    return rows.select(*flatten_fields(rows), day.cast("string").alias("date"))
+
+
+def processed_posts(raw: DataFrame, ds: str | None = None, day_col: str = "capture_date", in_day_order: bool = False) -> DataFrame:
+    """The rows of :func:`flat_posts` without exact duplicates.
+
+    Duplicates are rows equal on all 36 columns with NULLs equal, removed by a hash aggregate that
+    combines map-side first.  With ``in_day_order`` rows are instead dealt to ranges of day,
+    community and post and deduplicated there, so that storing them by day needs no second shuffle.
+    """
+    flat = flat_posts(raw, ds, day_col)
+    return (flat.repartitionByRange(*DAY_ORDER) if in_day_order else flat).dropDuplicates()
 
 
 def post_logs(processed: DataFrame) -> DataFrame:

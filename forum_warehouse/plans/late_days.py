@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forum_warehouse.functions.columns import hour_start_epoch
-from forum_warehouse.plans.ingest import flatten_fields, processed_posts
-from forum_warehouse.plans.loads import load_days, store_processed
+from forum_warehouse.plans.ingest import flatten_fields
+from forum_warehouse.plans.loads import load_days, process_and_store
 from forum_warehouse.plans.model import latest_day
 from forum_warehouse.plans.warehouse import Warehouse, build_dimensions, build_history
 
@@ -52,7 +52,7 @@ def rebuild_late_days(wh: Warehouse, captures: DataFrame) -> DataFrame:
     days = [r.capture_date for r in report.select("capture_date").collect()]
     if not days:
         return report
-    store_processed(processed_posts(captures.where(F.col("capture_date").isin(days))), wh.path("processed"))
+    process_and_store(captures.where(F.col("capture_date").isin(days)), wh.path("processed"))
     load_days(wh.spark, wh.path("processed"), wh.path("post_logs"), days)
     logs = wh.read("post_logs").where(F.col("snapshot_date").isin(days)).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -20,6 +20,12 @@ def store_processed(processed: DataFrame, root: str) -> None:
     write_day_partitions(processed, root, by="date", cluster_by=PROCESSED_CLUSTER)
 
 
+def process_and_store(raw: DataFrame, root: str, ds: str | None = None) -> None:
+    """Process raw captures of ``ds`` (or every day) and store them as :func:`store_processed` does, in a single shuffle."""
+    processed = processed_posts(raw, ds, in_day_order=True)
+    write_day_partitions(processed, root, by="date", cluster_by=PROCESSED_CLUSTER, in_day_order=True)
+
+
 def stage_processed(spark: SparkSession, processed_root: str, ds: str | None = None) -> DataFrame:
     """Processed rows of one day (or all days) in the declared columns; a missing one fails."""
     if ds is None:
@@ -37,7 +43,7 @@ def load_logs(spark: SparkSession, processed_root: str, logs_root: str, ds: str
     """
     logs = post_logs(stage_processed(spark, processed_root, ds))
     if ds is None:
-        write_day_partitions(logs, logs_root, by="snapshot_date", cluster_by=PROCESSED_CLUSTER)
+        write_day_partitions(logs, logs_root, by="snapshot_date", cluster_by=PROCESSED_CLUSTER, in_day_order=True)
     else:
         replace_partition(logs, logs_root, "snapshot_date", ds, cluster_by=PROCESSED_CLUSTER)
 
@@ -46,7 +52,7 @@ def load_days(spark: SparkSession, processed_root: str, logs_root: str, days: li
     """Replace the given days of the post log from the processed table; other days keep their files."""
     require_columns(spark, processed_root, PROCESSED, by="date")
     staged = read_table(spark, processed_root, PROCESSED).where(F.col("date").isin(days))
-    write_day_partitions(post_logs(staged), logs_root, by="snapshot_date", cluster_by=PROCESSED_CLUSTER)
+    write_day_partitions(post_logs(staged), logs_root, by="snapshot_date", cluster_by=PROCESSED_CLUSTER, in_day_order=True)
 
 
 class UnreadableFiles(RuntimeError):
@@ -61,7 +67,7 @@ def load_files(files: DataFrame, processed_root: str, files_root: str) -> None:
     :func:`require_readable` then reports the run as failed.
     """
     parsed = parse_capture_files(files)
-    store_processed(processed_posts(stored_posts(parsed)), processed_root)
+    process_and_store(stored_posts(parsed), processed_root)
     parsed.withColumn("posts", F.array_size("posts")).write.mode("overwrite").parquet(files_root)
 
 

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forum_warehouse.plans import model
-from forum_warehouse.plans.ingest import processed_posts
 from forum_warehouse.plans.landing_reports import file_readiness_check
-from forum_warehouse.plans.loads import load_logs, store_processed
+from forum_warehouse.plans.loads import load_logs, process_and_store
 from forum_warehouse.plans.quality import (
     WAREHOUSE_REPORT,
     day_has_rows,
@@ -101,7 +100,8 @@ def build_history(wh: Warehouse, logs: DataFrame) -> None:
     """Write the snapshots and facts of every day in ``logs``, one partitioned write per table; other days stay."""
     for snap, (build, _, _) in _SNAPSHOTS.items():
         write_day_partitions(build(logs), wh.path(snap), by="snapshot_date")
-    write_day_partitions(model.post_fact(logs), wh.path("post_fact"), by="dt", cluster_by=["subreddit_id"])
+    # Numbering leaves the facts in day order.
+    write_day_partitions(model.post_fact(logs), wh.path("post_fact"), by="dt", cluster_by=["subreddit_id"], in_day_order=True)
 
 
 def build_dimensions(wh: Warehouse, ds: str) -> None:
@@ -260,7 +260,7 @@ def daily_run(wh: Warehouse, captures: DataFrame, landing_files: DataFrame, ds:
         return readiness["found"], readiness["files"]
 
     def process() -> tuple[bool, int]:
-        store_processed(processed_posts(captures, ds), wh.path("processed"))
+        process_and_store(captures, wh.path("processed"), ds)
         return True, wh.read("processed").where(F.col("date") == F.lit(ds)).count()
 
     def load() -> tuple[bool, int]:
@@ -296,7 +296,7 @@ def require_completed(report: DataFrame) -> None:
 
 def load_history(wh: Warehouse, captures: DataFrame) -> None:
     """Process and load every capture day into the processed table and post log."""
-    store_processed(processed_posts(captures), wh.path("processed"))
+    process_and_store(captures, wh.path("processed"))
     load_logs(wh.spark, wh.path("processed"), wh.path("post_logs"))
 
 

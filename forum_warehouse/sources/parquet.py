@@ -63,14 +63,18 @@ def read_day(spark: SparkSession, path: str, col: str, ds: str, schema: T.Struct
     return spark.read.schema(day_schema).parquet(day_path)
 
 
-def write_day_partitions(df: DataFrame, path: str, by: str = "date", cluster_by: list[str] | None = None) -> None:
+def write_day_partitions(
+    df: DataFrame, path: str, by: str = "date", cluster_by: list[str] | None = None, in_day_order: bool = False
+) -> None:
     """Write by day, replacing only the days present in ``df``; other days stay.
 
     An empty input replaces nothing.  Rows are first rebalanced by day, so the number of files
     follows the size of the data: small days get one file, and Spark splits a large day at its
-    advisory partition size.  Rows are sorted within each file by ``cluster_by``, for tight min/max statistics.
+    advisory partition size.  Rows whose partitions already hold few days each, ``in_day_order``, are written
+    without that shuffle.  Rows are sorted within each file by ``cluster_by``, for tight min/max statistics.
     """
-    ordered = df.hint("rebalance", F.col(by)).sortWithinPartitions(by, *(cluster_by or []))
+    placed = df if in_day_order else df.hint("rebalance", F.col(by))
+    ordered = placed.sortWithinPartitions(by, *(cluster_by or []))
     (
         ordered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

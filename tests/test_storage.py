@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forum_warehouse.plans import calendar, ingest
-from forum_warehouse.plans.loads import UnreadableFiles, load_files, load_logs, require_readable, store_processed
+from forum_warehouse.plans.loads import UnreadableFiles, load_files, load_logs, process_and_store, require_readable, store_processed
 from forum_warehouse.schemas import CALENDAR, POST_LOGS, PROCESSED, SchemaMismatch, conform
 from forum_warehouse.sources import landing
 from forum_warehouse.sources.parquet import publish_table, read_published, read_table, replace_partition, write_day_partitions
@@ -37,6 +37,16 @@ def test_rerun_gives_same_rows(spark, tmp_dir):
     assert sorted(tuple(r) for r in read_table(spark, tmp_dir, PROCESSED).collect()) == first
 
 
+def test_raw_captures_are_processed_and_stored_in_one_shuffle(spark, tmp_dir):
+    raw = golden(spark)
+    process_and_store(raw, tmp_dir)
+    columns = PROCESSED.fieldNames()
+    stored = read_table(spark, tmp_dir, PROCESSED).select(columns).collect()
+    assert sorted(map(str, stored)) == sorted(map(str, ingest.processed_posts(raw).select(columns).collect()))
+    plan = ingest.processed_posts(raw, in_day_order=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "rangepartitioning(date" in plan
+
+
 def test_empty_input_keeps_days_in_dynamic_write_but_clears_named_partition(spark, tmp_dir):
     logs = ingest.captures_to_post_logs(golden(spark))
     write_day_partitions(logs, tmp_dir, by="snapshot_date")
