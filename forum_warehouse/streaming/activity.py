@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forum_warehouse.functions.columns import hour_start_epoch
 from forum_warehouse.plans import engagement
-from forum_warehouse.plans.ingest import processed_posts
+from forum_warehouse.plans.ingest import flat_posts
 from forum_warehouse.schemas import PROCESSED, struct_of
 from forum_warehouse.sources.parquet import path_exists
 from forum_warehouse.streaming.sinks import batch_log_writer
@@ -131,13 +131,14 @@ def start_post_query(
 def _emit_new(batch: DataFrame, batch_id: int, sink: str) -> None:
     """Append a micro-batch's observations that no earlier batch has written."""
     spark = batch.sparkSession
-    rows = processed_posts(batch).withColumn("batch", F.lit(batch_id).cast("long"))
+    rows = flat_posts(batch).withColumn("batch", F.lit(batch_id).cast("long"))
     if path_exists(spark, sink):
         days = [r[0] for r in batch.select("capture_date").distinct().collect()]
         earlier = spark.read.schema(rows.schema).parquet(sink).where(F.col("date").isin(days) & (F.col("batch") < batch_id))
-        first = rows.union(earlier).groupBy(*PROCESSED.fieldNames()).agg(F.min("batch").alias("batch"))
-        rows = first.where(F.col("batch") == batch_id)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(sink)
+        rows = rows.union(earlier)
+    # One aggregate drops repeats within the batch and of earlier batches.
+    first = rows.groupBy(*PROCESSED.fieldNames()).agg(F.min("batch").alias("batch"))
+    first.where(F.col("batch") == batch_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(sink)
 
 
 def start_dedup_query(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
