@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from forum_warehouse.plans.ingest import processed_posts
-from forum_warehouse.plans.loads import store_processed
+from forum_warehouse.plans.loads import process_and_store
 from forum_warehouse.schemas import CAPTURES, OBSERVATION
 from forum_warehouse.sources.landing import parse_capture_files, stored_posts
 
@@ -84,7 +83,7 @@ def refresh_days(
     if not touched:
         return
     day_rows = spark.read.schema(BRONZE).parquet(bronze_root).where(F.col("capture_date").isin(touched))
-    store_processed(processed_posts(day_rows), processed_root)
+    process_and_store(day_rows, processed_root)
 
 
 def incremental_ingest(
