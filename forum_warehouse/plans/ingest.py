@@ -42,9 +42,14 @@ def processed_posts(raw: DataFrame, ds: str | None = None, day_col: str = "captu
     Duplicates are rows equal on all 36 columns with NULLs equal, removed by a hash aggregate that
     combines map-side first.  With ``in_day_order`` rows are instead dealt to ranges of day,
     community and post and deduplicated there, so that storing them by day needs no second shuffle.
+    Readings of one post are sorted side by side first: they share their texts, so the shuffle compresses well.
     """
     flat = flat_posts(raw, ds, day_col)
-    return (flat.repartitionByRange(*DAY_ORDER) if in_day_order else flat).dropDuplicates()
+    if not in_day_order:
+        return flat.dropDuplicates()
+    # Spark drops a sort that a shuffle follows, unless a condition on the partition lies between them.
+    alike = flat.sortWithinPartitions("subreddit_id", "name", "date").where(F.spark_partition_id() >= 0)
+    return alike.repartitionByRange(*DAY_ORDER).dropDuplicates()
 
 
 def post_logs(processed: DataFrame) -> DataFrame:

@@ -7,19 +7,23 @@ is late, not the length of the history.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forum_warehouse.functions.columns import hour_start_epoch
+from forum_warehouse.operators.relational import broadcast_if_small
 from forum_warehouse.plans.ingest import flatten_fields
 from forum_warehouse.plans.loads import load_days, process_and_store
 from forum_warehouse.plans.model import latest_day
 from forum_warehouse.plans.warehouse import Warehouse, build_dimensions, build_history
+from forum_warehouse.schemas import struct_of
+from forum_warehouse.session import shared_dir
 
 # Hours from the start of a capture day to its daily run.
 RUN_AFTER_HOURS = 24 + 15
 
+LATE_REPORT = struct_of("capture_date STRING, late_files BIGINT, rows_at_run BIGINT, rows_now BIGINT")
+
 
 def seen_by_run() -> Column:
     """Whether a capture row had arrived when the daily run of its day started."""
@@ -28,18 +32,23 @@ def seen_by_run() -> Column:
 
 
 def late_days(captures: DataFrame) -> DataFrame:
-    """Each day with rows that its run missed: ``late_files``, and post log rows at the run and now.
+    """Each day with rows that its run missed, and the number of ``late_files`` they came in."""
+    late = captures.where(~seen_by_run())
+    return late.groupBy("capture_date").agg(F.countDistinct("source_file").alias("late_files"))
+
+
+def rows_added_late(captures: DataFrame) -> DataFrame:
+    """Per day, the distinct rows that came after its run and equal none that was there: ``added``.
 
-    A post log row counts for the run if any of the equal rows it stands for was there.
+    Only rows that share their hash with a late one are compared in full, so the work follows what is late.
     """
-    marked = captures.withColumn("_seen", seen_by_run())
-    files = marked.where(~F.col("_seen")).groupBy("capture_date").agg(F.countDistinct("source_file").alias("late_files"))
-    rows = marked.join(F.broadcast(files.select("capture_date")), "capture_date", "left_semi")
-    leaves = [leaf.alias(f"_{i}") for i, leaf in enumerate(flatten_fields(rows))]
-    distinct = rows.select("capture_date", "_seen", *leaves).groupBy("capture_date", *[f"_{i}" for i in range(len(leaves))])
-    counts = distinct.agg(F.max("_seen").alias("_seen")).groupBy("capture_date")
-    counts = counts.agg(F.count_if("_seen").alias("rows_at_run"), F.count(F.lit(1)).alias("rows_now"))
-    return files.join(counts, "capture_date").select("capture_date", "late_files", "rows_at_run", "rows_now")
+    flat = captures.select("capture_date", *flatten_fields(captures), seen_by_run().alias("_seen"))
+    columns = [c for c in flat.columns if c != "_seen"]
+    hashed = flat.withColumn("_hash", F.xxhash64(*columns))
+    late = hashed.where(~F.col("_seen")).select("_hash").distinct().checkpoint()
+    alike = hashed.join(broadcast_if_small(late, max_rows=4_000_000), "_hash", "left_semi")
+    distinct = alike.groupBy(*columns).agg(F.max("_seen").alias("_seen"))
+    return distinct.where(~F.col("_seen")).groupBy("capture_date").agg(F.count(F.lit(1)).alias("added"))
 
 
 def rebuild_late_days(wh: Warehouse, captures: DataFrame) -> DataFrame:
@@ -47,17 +56,20 @@ def rebuild_late_days(wh: Warehouse, captures: DataFrame) -> DataFrame:
 
     Only the days of :func:`late_days` are rewritten in the day-partitioned tables; the dimensions are
     rebuilt once.  The tables then equal a backfill from all captures, and a rerun writes the same again.
+    The report has ``late_files`` and the day's post log rows: ``rows_at_run``, made from what its run saw, and ``rows_now``.
     """
-    report = late_days(captures).checkpoint(eager=True)
-    days = [r.capture_date for r in report.select("capture_date").collect()]
+    shared_dir(wh.spark)
+    files = late_days(captures).checkpoint()
+    days = [r.capture_date for r in files.select("capture_date").collect()]
     if not days:
-        return report
-    process_and_store(captures.where(F.col("capture_date").isin(days)), wh.path("processed"))
+        return wh.spark.createDataFrame([], LATE_REPORT)
+    rows = captures.where(F.col("capture_date").isin(days))
+    process_and_store(rows, wh.path("processed"))
     load_days(wh.spark, wh.path("processed"), wh.path("post_logs"), days)
-    logs = wh.read("post_logs").where(F.col("snapshot_date").isin(days)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        build_history(wh, logs)
-    finally:
-        logs.unpersist()
+    logs = wh.read("post_logs").where(F.col("snapshot_date").isin(days))
+    build_history(wh, logs)
     build_dimensions(wh, latest_day(wh.read("post_logs"), "snapshot_date"))
-    return report
+    now = logs.groupBy(F.col("snapshot_date").alias("capture_date")).agg(F.count(F.lit(1)).alias("rows_now"))
+    report = files.join(now, "capture_date").join(rows_added_late(rows), "capture_date", "left")
+    at_run = F.col("rows_now") - F.coalesce("added", F.lit(0))
+    return report.select("capture_date", "late_files", at_run.alias("rows_at_run"), "rows_now").checkpoint()

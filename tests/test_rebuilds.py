@@ -62,6 +62,14 @@ def test_only_late_days_are_rebuilt_and_equal_a_backfill(spark, tmp_dir):
     assert {t: _content(warehouse, t) for t in DAILY} == {t: _content(full, t) for t in DAILY}
 
 
+def test_only_rows_like_late_ones_are_compared_in_full(spark):
+    rows = _with_late_files(spark)
+    added = late_days.rows_added_late(rows)
+    assert sorted(map(tuple, added.collect())) == [("2022-11-30", 1), ("2022-12-01", 1)]
+    plan = added._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and plan.index("Aggregate") < plan.index("LeftSemi")
+
+
 def test_without_late_files_nothing_is_written(spark, tmp_dir):
     warehouse = wh.Warehouse(spark, f"{tmp_dir}/none")
     assert late_days.rebuild_late_days(warehouse, golden(spark)).count() == 0

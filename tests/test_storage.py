@@ -47,6 +47,11 @@ def test_raw_captures_are_processed_and_stored_in_one_shuffle(spark, tmp_dir):
     assert plan.count("Exchange ") == 1 and "rangepartitioning(date" in plan
 
 
+def test_readings_of_a_post_enter_the_shuffle_side_by_side(spark):
+    plan = ingest.processed_posts(golden(spark), in_day_order=True)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [subreddit_id" in plan.split("Exchange ")[1]
+
+
 def test_empty_input_keeps_days_in_dynamic_write_but_clears_named_partition(spark, tmp_dir):
     logs = ingest.captures_to_post_logs(golden(spark))
     write_day_partitions(logs, tmp_dir, by="snapshot_date")
