@@ -96,10 +96,18 @@ class Warehouse:
         return read_table(self.spark, self.path(table), schema)
 
 
+def write_snapshots(wh: Warehouse, logs: DataFrame) -> None:
+    """Write the three snapshots of every day in ``logs``; other days stay."""
+    for snap, (build, _, _) in _SNAPSHOTS.items():
+        # Post states are many and never shared by many rows, so they are dealt to days first and need no second shuffle.
+        in_day_order = snap == "posts_snapshot"
+        rows = logs.repartitionByRange("snapshot_date", "name", "title") if in_day_order else logs
+        write_day_partitions(build(rows), wh.path(snap), by="snapshot_date", in_day_order=in_day_order)
+
+
 def build_history(wh: Warehouse, logs: DataFrame) -> None:
     """Write the snapshots and facts of every day in ``logs``, one partitioned write per table; other days stay."""
-    for snap, (build, _, _) in _SNAPSHOTS.items():
-        write_day_partitions(build(logs), wh.path(snap), by="snapshot_date")
+    write_snapshots(wh, logs)
     # Numbering leaves the facts in day order.
     write_day_partitions(model.post_fact(logs), wh.path("post_fact"), by="dt", cluster_by=["subreddit_id"], in_day_order=True)
 
@@ -207,11 +215,7 @@ def backfill(wh: Warehouse, start: str, end: str) -> DataFrame:
     missing = missing_days(wh, start, end)
     if missing:
         _log.warning("no post logs for %s; left out of the backfill", ", ".join(missing))
-    logs = logs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        build_history(wh, logs)
-    finally:
-        logs.unpersist()
+    build_history(wh, logs)
     build_dimensions(wh, end)
 
     parts = []
@@ -327,6 +331,4 @@ def read_creators_version(wh: Warehouse, ds: str) -> DataFrame:
 
 def snapshot_history(wh: Warehouse) -> None:
     """Write the three snapshot tables for every day of the post log in one write each."""
-    logs = wh.read("post_logs")
-    for snap, (build, _, _) in _SNAPSHOTS.items():
-        write_day_partitions(build(logs), wh.path(snap), by="snapshot_date")
+    write_snapshots(wh, wh.read("post_logs"))

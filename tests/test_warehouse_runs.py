@@ -118,3 +118,20 @@ def test_a_failed_stage_fails_the_run(spark):
     wh.require_completed(done)
     with pytest.raises(wh.RunFailed, match="file_check"):
         wh.require_completed(spark.createDataFrame([("file_check", "failed", 0), ("process", "skipped", None)], wh.STAGE_REPORT))
+
+
+def test_post_states_are_stored_in_one_shuffle(spark, tmp_dir, monkeypatch):
+    warehouse = wh.Warehouse(spark, tmp_dir)
+    wh.load_history(warehouse, golden(spark))
+    write, plans = wh.write_day_partitions, {}
+
+    def watched(df, path, **how):
+        plans[path.rsplit("/", 1)[1]] = df._jdf.queryExecution().executedPlan().toString(), how.get("in_day_order")
+        write(df, path, **how)
+
+    monkeypatch.setattr(wh, "write_day_partitions", watched)
+    wh.snapshot_history(warehouse)
+    plan, in_day_order = plans["posts_snapshot"]
+    assert in_day_order and plan.count("Exchange ") == 1
+    want = model.posts_snapshot(warehouse.read("post_logs"))
+    assert sorted(map(str, warehouse.read("posts_snapshot").collect())) == sorted(map(str, want.collect()))
