@@ -166,7 +166,8 @@ def post_fact(logs: DataFrame, ds: str | None = None) -> DataFrame:
     day nor a community holding a third of the rows is sorted in one task.
     """
     rows = fact_rows(logs, ds)
-    numbered = row_positions(rows, [F.col(c).asc_nulls_last() for c in FACT_ORDER], group="dt", out="_n")
+    # The post log repeats no row, so equal facts are at most the readings of one post on one day.
+    numbered = row_positions(rows, [F.col(c).asc_nulls_last() for c in FACT_ORDER], group="dt", out="_n", few_copies=True)
     out = numbered.withColumn(
         "event_id",
         F.unix_date(F.to_date("dt")).cast("long") * F.lit(EVENT_ID_DAY_FACTOR) + F.col("_n"),

@@ -128,3 +128,11 @@ def test_a_side_is_broadcast_by_its_measured_size(spark):
     assert measured_bytes(wide.limit(0)) == (0, 0)
     for df, hinted in ((wide, False), (wide.select("id", "texts"), True)):
         assert ("broadcast" in broadcast_if_small(df)._jdf.queryExecution().logical().toString().lower()) == hinted
+
+
+def test_positions_of_rows_with_few_copies_need_no_count_of_them(spark, monkeypatch):
+    rows = spark.createDataFrame([(f"g{i % 2}", i % 5) for i in range(40)], "g string, n int").repartition(3)
+    want = row_positions(rows, [F.col("n").desc()], group="g", out="pos").collect()
+    monkeypatch.setattr("forum_warehouse.operators.relational._told_apart", lambda df: 1 / 0)
+    got = row_positions(rows, [F.col("n").desc()], group="g", out="pos", few_copies=True).collect()
+    assert sorted(got) == sorted(want)
