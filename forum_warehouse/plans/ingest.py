@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forum_warehouse.functions.columns import fill_unknown_creator
+from forum_warehouse.operators.relational import broadcast_if_small
 from forum_warehouse.schemas import LEAF_PATHS, LEAVES, POST_LOGS, conform
+from forum_warehouse.session import shared_dir
 
 
 def flatten_fields(raw: DataFrame, data_col: str = "data") -> list[Column]:
@@ -17,6 +19,8 @@ def flatten_fields(raw: DataFrame, data_col: str = "data") -> list[Column]:
 
 # Rows of one day, community and post lie together in the processed table.
 DAY_ORDER = ["date", "subreddit_id", "name"]
+# A day of a stored history is split into partitions of about this many captures.
+CAPTURES_AT_ONCE = 250_000
 
 
 def flat_posts(raw: DataFrame, ds: str | None = None, day_col: str = "capture_date") -> DataFrame:
@@ -52,6 +56,27 @@ def processed_posts(raw: DataFrame, ds: str | None = None, day_col: str = "captu
     return alike.repartitionByRange(*DAY_ORDER).dropDuplicates()
 
 
+def processed_history(raw: DataFrame, day_col: str = "capture_date") -> DataFrame:
+    """The rows of :func:`processed_posts` for every day of stored captures, each partition holding one day's.
+
+    Days get partitions by their number of captures, which reads one column.  Ranges are found by sampling instead, and
+    that computes and sorts every row once more.  Readings of one post are put side by side before the shuffle here too,
+    by a single number, which Spark sorts faster than texts.
+    """
+    shared_dir(raw.sparkSession)
+    counts = raw.groupBy(F.col(day_col).cast("string").alias("_day")).agg(F.ceil(F.count(F.lit(1)) / CAPTURES_AT_ONCE).alias("_parts"))
+    # One row per day.
+    days = counts.withColumn("_end", F.sum("_parts").over(Window.orderBy("_day"))).checkpoint()
+    partitions = days.agg(F.max("_end")).first()[0] or 1
+    flat = flat_posts(raw, day_col=day_col)
+    part = F.col("_end") - 1 - F.pmod(F.xxhash64("subreddit_id", "name"), F.col("_parts"))
+    placed = flat.join(broadcast_if_small(days), F.col("date").eqNullSafe(F.col("_day"))).select(*flat.columns, part.cast("int").alias("_part"))
+    post = F.shiftleft(F.hash("subreddit_id").cast("long"), 31) + F.hash("name")
+    # As in processed_posts, the condition keeps Spark from dropping the sort.
+    alike = placed.sortWithinPartitions(post).where(F.spark_partition_id() >= 0)
+    return alike.repartitionById(partitions, "_part").dropDuplicates().drop("_part")
+
+
 def post_logs(processed: DataFrame) -> DataFrame:
     """The post log: processed rows with NULL creator ids filled with the sentinel and
     ``date`` renamed ``snapshot_date``.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forum_warehouse.plans.ingest import post_logs, processed_posts
+from forum_warehouse.plans.ingest import post_logs, processed_history, processed_posts
 from forum_warehouse.schemas import PROCESSED
 from forum_warehouse.sources.landing import parse_capture_files, stored_posts
 from forum_warehouse.sources.parquet import read_table, replace_partition, require_columns, write_day_partitions
@@ -26,6 +26,11 @@ def process_and_store(raw: DataFrame, root: str, ds: str | None = None) -> None:
     write_day_partitions(processed, root, by="date", cluster_by=PROCESSED_CLUSTER, in_day_order=True)
 
 
+def store_history(raw: DataFrame, root: str) -> None:
+    """Process every day of stored captures and store them as :func:`process_and_store` does, without sampling them first."""
+    write_day_partitions(processed_history(raw), root, by="date", cluster_by=PROCESSED_CLUSTER, in_day_order=True)
+
+
 def stage_processed(spark: SparkSession, processed_root: str, ds: str | None = None) -> DataFrame:
     """Processed rows of one day (or all days) in the declared columns; a missing one fails."""
     if ds is None:

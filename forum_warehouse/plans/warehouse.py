@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from forum_warehouse.plans import model
 from forum_warehouse.plans.landing_reports import file_readiness_check
-from forum_warehouse.plans.loads import load_logs, process_and_store
+from forum_warehouse.plans.loads import load_logs, process_and_store, store_history
 from forum_warehouse.plans.quality import (
     WAREHOUSE_REPORT,
     day_has_rows,
@@ -300,7 +300,7 @@ def require_completed(report: DataFrame) -> None:
 
 def load_history(wh: Warehouse, captures: DataFrame) -> None:
     """Process and load every capture day into the processed table and post log."""
-    process_and_store(captures, wh.path("processed"))
+    store_history(captures, wh.path("processed"))
     load_logs(wh.spark, wh.path("processed"), wh.path("post_logs"))
 
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forum_warehouse.plans import calendar, ingest
+from forum_warehouse.plans import calendar, ingest, loads
 from forum_warehouse.plans.loads import UnreadableFiles, load_files, load_logs, process_and_store, require_readable, store_processed
+from forum_warehouse.plans.warehouse import Warehouse, load_history
 from forum_warehouse.schemas import CALENDAR, POST_LOGS, PROCESSED, SchemaMismatch, conform
 from forum_warehouse.sources import landing
 from forum_warehouse.sources.parquet import publish_table, read_published, read_table, replace_partition, write_day_partitions
@@ -17,7 +18,7 @@ from forum_warehouse.sources.text_files import UnsupportedFileType, csv_scan, cs
 from forum_warehouse.streaming.ingest import capture_file_stream, incremental_ingest
 from forum_warehouse.tables import read_input
 
-from .fixtures import golden
+from .fixtures import captures, golden, observation
 
 
 def test_dynamic_write_replaces_only_days_present(spark, tmp_dir):
@@ -52,6 +53,28 @@ def test_readings_of_a_post_enter_the_shuffle_side_by_side(spark):
     assert "Sort [subreddit_id" in plan.split("Exchange ")[1]
 
 
+def test_a_history_is_dealt_to_days_by_counts_without_sampling_it(spark, tmp_dir, monkeypatch):
+    stored = {}
+
+    def write(df, path, **how):
+        stored[path.rsplit("/", 1)[1]] = df
+        write_day_partitions(df, path, **how)
+
+    monkeypatch.setattr(loads, "write_day_partitions", write)
+    monkeypatch.setattr(ingest, "CAPTURES_AT_ONCE", 10, raising=False)
+    posts = [observation(name=f"t3_{n % 20}", subreddit_id=f"t5_{n % 3}", score=n % 2) for n in range(120)] + [observation()] * 3
+    raw = captures(spark, [("f", f"2022-12-0{1 + n % 2}", 1, None, post) for n, post in enumerate(posts)])
+    load_history(Warehouse(spark, tmp_dir), raw)
+    processed = stored["processed"]
+    plan = processed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Exchange ") == 1 and "rangepartitioning" not in plan
+    places = processed.select("date", F.spark_partition_id().alias("part")).distinct().collect()
+    assert len({p.part for p in places}) == len(places) > len({p.date for p in places})
+    columns = PROCESSED.fieldNames()
+    rows = read_table(spark, f"{tmp_dir}/processed", PROCESSED).select(columns).collect()
+    assert sorted(map(str, rows)) == sorted(map(str, ingest.processed_posts(raw).select(columns).collect()))
+
+
 def test_empty_input_keeps_days_in_dynamic_write_but_clears_named_partition(spark, tmp_dir):
     logs = ingest.captures_to_post_logs(golden(spark))
     write_day_partitions(logs, tmp_dir, by="snapshot_date")
